@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from florin.jobs import classification, codelists, dashboards, feeds, mail
+from florin.jobs import certificates, classification, codelists, dashboards, feeds, mail
 
 
 def job_catalog() -> dict:
     """Name -> job function, for tooling that runs every job."""
     out = {}
-    for module in (classification, codelists, dashboards, feeds, mail):
+    for module in (certificates, classification, codelists, dashboards, feeds, mail):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:

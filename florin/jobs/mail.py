@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florin import presets as P
+from florin.plans import feeds
 from florin.plans import mail_feeds as M
 from florin.session import new_work_dir
 from florin.sinks.tables import replace_table, write_snapshot
@@ -96,3 +97,28 @@ def merge_bulb_mutations(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(
         "message_id", "pos", "row_no", "GLN", "Bedrijfsnaam", "company_level_code",
         "company_role_code", "KvK", "Straat", "Postcode")
+
+
+def violation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Violation rows per feed and overall, and rows removed for expiry; always four rows."""
+    mutations = read_table(spark, root, "gln_mutations")
+    c_rows = feeds.clean_companies(feeds.company_rows(mutations))
+    l_rows = feeds.clean_locations(feeds.location_rows(mutations))
+    batches = _veiling_batches(spark, root)
+    counts = (
+        feeds.company_violations(c_rows).select(F.lit("company").alias("feed"), F.lit(0).alias("r"))
+        .unionByName(feeds.location_violations(l_rows).select(F.lit("location").alias("feed"),
+                                                              F.lit(0).alias("r")))
+        .unionByName(M.veiling_violations(batches).select(F.lit("plantion").alias("feed"),
+                                                          F.lit(0).alias("r")))
+        .unionByName(M.veiling_removed_ids(batches).select(F.lit("plantion").alias("feed"),
+                                                           F.lit(1).alias("r")))
+    )
+    one = counts.agg(*[
+        F.count(F.when((F.col("feed") == f) & (F.col("r") == 0), 1)).alias(f"e_{f}")
+        for f in ("company", "location", "plantion")], F.count(F.when(F.col("r") == 1, 1)).alias("rm"))
+    return one.selectExpr(
+        "stack(4, 'company', e_company, 0L, 'location', e_location, 0L, 'plantion', e_plantion, rm,"
+        " 'all', e_company + e_location + e_plantion, rm) as (feed, errors, removed)").select(
+        "feed", F.col("errors").cast("bigint").alias("errors"),
+        F.col("removed").cast("bigint").alias("removed"))
