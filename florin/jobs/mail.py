@@ -91,10 +91,13 @@ def drop_empty_attachment_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_bulb_mutations(spark: SparkSession, root: str) -> DataFrame:
     """Merged bulb table, written in its fixed 22-column order."""
-    merged = M.merge_bulb(M.bulb_cells(_messages(spark, root)))
     out = new_work_dir(spark, "bulb-merged")
-    replace_table(merged.select("message_id", "pos", "row_no", *P.BULB_COLUMNS), out)
-    return spark.read.parquet(out).select(
+    # The parsed cells feed several branches; storing them once keeps the
+    # Python parse to a single pass and cuts the lineage.
+    replace_table(M.bulb_cells(_messages(spark, root)), f"{out}/cells")
+    merged = M.merge_bulb(spark.read.parquet(f"{out}/cells"))
+    replace_table(merged.select("message_id", "pos", "row_no", *P.BULB_COLUMNS), f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged").select(
         "message_id", "pos", "row_no", "GLN", "Bedrijfsnaam", "company_level_code",
         "company_role_code", "KvK", "Straat", "Postcode")
 
@@ -104,7 +107,9 @@ def violation_summary(spark: SparkSession, root: str) -> DataFrame:
     mutations = read_table(spark, root, "gln_mutations")
     c_rows = feeds.clean_companies(feeds.company_rows(mutations))
     l_rows = feeds.clean_locations(feeds.location_rows(mutations))
-    batches = _veiling_batches(spark, root)
+    work = new_work_dir(spark, "violation-summary")
+    replace_table(_veiling_batches(spark, root), f"{work}/veiling")
+    batches = spark.read.parquet(f"{work}/veiling")
     counts = (
         feeds.company_violations(c_rows).select(F.lit("company").alias("feed"), F.lit(0).alias("r"))
         .unionByName(feeds.location_violations(l_rows).select(F.lit("location").alias("feed"),

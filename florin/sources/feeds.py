@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from florin.operators.sizing import spread
+
 _TRAILING_SEMICOLONS = r";+\z"
 
 
@@ -125,4 +127,4 @@ def _csv_cells(batches):
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """Non-null cells of every CSV file plus reject rows (``reject_reason`` set)."""
-    return files.select("message_id", "pos", "content").mapInArrow(_csv_cells, CSV_CELL_SCHEMA)
+    return spread(files.select("message_id", "pos", "content")).mapInArrow(_csv_cells, CSV_CELL_SCHEMA)
