@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from florin.operators import classify as C
 from florin.session import new_work_dir
-from florin.sinks.tables import replace_table
+from florin.sinks.tables import store_and_reload
 from florin.tables import read_tables
 
 CLASSIFY_INPUTS = ("products", "plants", "genera", "species", "product_groups", "bricks")
@@ -32,8 +32,8 @@ def classify_products(spark: SparkSession, root: str) -> DataFrame:
     """Classify every product and store the product table with its brick
     codes as a full refresh; returns the stored table."""
     out = new_work_dir(spark, "classified-products")
-    replace_table(classified_products(spark, root), out)
-    return spark.read.parquet(out).select("product_id", "brick_code", "matched_rule")
+    stored = store_and_reload(classified_products(spark, root), out)
+    return stored.select("product_id", "brick_code", "matched_rule")
 
 
 def plant_taxonomy(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from florin import presets as P
 from florin.operators import register
 from florin.plans import feeds
 from florin.session import new_work_dir, shared_dir
-from florin.sinks.tables import replace_table
+from florin.sinks.tables import replace_table, store_and_reload
 from florin.sources.deliveries import discover_files as _discover, select_daily_drop as _drop
 from florin.tables import read_table
 
@@ -29,13 +29,13 @@ def clean_companies(spark: SparkSession, root: str) -> DataFrame:
     rows = feeds.company_rows(_mutations(spark, root))
     cleaned = feeds.clean_companies(rows)
     out = new_work_dir(spark, "company-delivery")
-    replace_table(cleaned.select("source_file", "row_idx", *P.FEED_COLUMNS), f"{out}/rows")
+    stored = store_and_reload(cleaned.select("source_file", "row_idx", *P.FEED_COLUMNS), f"{out}/rows")
     replace_table(feeds.company_violations(cleaned), f"{out}/violations")
     replace_table(feeds.delimiter_cells(rows), f"{out}/delimiter_cells")
     replace_table(feeds.required_address(rows), f"{out}/required_address")
     replace_table(feeds.kvk_check(rows), f"{out}/kvk")
     replace_table(feeds.duplicate_registrations(rows), f"{out}/duplicates")
-    return spark.read.parquet(f"{out}/rows").select(*COMPANY_OUT)
+    return stored.select(*COMPANY_OUT)
 
 
 def company_feed_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -64,10 +64,10 @@ def clean_locations(spark: SparkSession, root: str) -> DataFrame:
     batch with the violations beside them; returns the cleaned rows."""
     cleaned = feeds.clean_locations(feeds.location_rows(_mutations(spark, root)))
     out = new_work_dir(spark, "location-delivery")
-    (cleaned.select("status", "source_file", "row_idx", *P.FEED_COLUMNS)
-     .write.mode("overwrite").partitionBy("status").parquet(f"{out}/rows"))
+    stored = store_and_reload(cleaned.select("source_file", "row_idx", *P.FEED_COLUMNS, "status"),
+                              f"{out}/rows", partition_by=["status"])
     replace_table(feeds.location_violations(cleaned), f"{out}/violations")
-    return spark.read.parquet(f"{out}/rows").select(*LOCATION_OUT)
+    return stored.select(*LOCATION_OUT)
 
 
 def location_feed_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,8 @@ def deliver_feed_files(spark: SparkSession, root: str) -> DataFrame:
     delivered = feeds.deliveries(_mutations(spark, root))
     out = new_work_dir(spark, "feed-deliveries")
     feeds.write_deliveries(delivered, out)
-    stored = spark.read.option("header", True).option("sep", ";").csv(out)
+    stored = (spark.read.schema(delivered.schema).option("header", True).option("sep", ";")
+              .csv(out))
     return feeds.delivery_counts(stored)
 
 
@@ -103,8 +104,7 @@ def upsert_gln_register(spark: SparkSession, root: str) -> DataFrame:
     keyed, quarantined = register.mutations_by_gln(_register_input(_mutations(spark, root)))
     out = new_work_dir(spark, "gln-register")
     replace_table(quarantined, f"{out}/quarantine")
-    replace_table(register.merge_state(None, keyed), f"{out}/state")
-    state = spark.read.parquet(f"{out}/state")
+    state = store_and_reload(register.merge_state(None, keyed), f"{out}/state")
     return register.register_view(state).select(
         "gln", "source_file", "row_idx", "company_name", "change_date_time")
 

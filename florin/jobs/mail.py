@@ -9,7 +9,7 @@ from florin import presets as P
 from florin.plans import feeds
 from florin.plans import mail_feeds as M
 from florin.session import new_work_dir
-from florin.sinks.tables import replace_table, write_snapshot
+from florin.sinks.tables import replace_table, store_and_reload
 from florin.sources import feeds as feed_sources
 from florin.sources import mail
 from florin.tables import read_table
@@ -31,8 +31,7 @@ def extract_feed_attachments(spark: SparkSession, root: str) -> DataFrame:
     """Decoded feed attachments; undecodable ones are quarantined with message id and name."""
     atts = M.feed_attachments(_messages(spark, root))
     out = new_work_dir(spark, "feed-attachments")
-    replace_table(atts, f"{out}/attachments")
-    stored = spark.read.parquet(f"{out}/attachments")
+    stored = store_and_reload(atts, f"{out}/attachments")
     replace_table(stored.filter(~F.col("ok")).select("message_id", "pos", "name"),
                   f"{out}/quarantine")
     return stored
@@ -63,8 +62,7 @@ def clean_gln_mutations(spark: SparkSession, root: str) -> DataFrame:
     at most 65,535 rows), the removed ids and the violations; return kept rows."""
     batches = _veiling_batches(spark, root)
     out = new_work_dir(spark, "veiling-clean")
-    replace_table(batches, f"{out}/batches")
-    stored = spark.read.parquet(f"{out}/batches")
+    stored = store_and_reload(batches, f"{out}/batches")
     (M.veiling_wide(stored).write.mode("overwrite").partitionBy("message_id")
      .option("maxRecordsPerFile", P.MAX_ROWS_PER_FILE)
      .option("header", True).option("sep", ";").csv(f"{out}/snapshots"))
@@ -94,10 +92,10 @@ def merge_bulb_mutations(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "bulb-merged")
     # The parsed cells feed several branches; storing them once keeps the
     # Python parse to a single pass and cuts the lineage.
-    replace_table(M.bulb_cells(_messages(spark, root)), f"{out}/cells")
-    merged = M.merge_bulb(spark.read.parquet(f"{out}/cells"))
-    replace_table(merged.select("message_id", "pos", "row_no", *P.BULB_COLUMNS), f"{out}/merged")
-    return spark.read.parquet(f"{out}/merged").select(
+    cells = store_and_reload(M.bulb_cells(_messages(spark, root)), f"{out}/cells")
+    merged = store_and_reload(M.merge_bulb(cells).select("message_id", "pos", "row_no", *P.BULB_COLUMNS),
+                              f"{out}/merged")
+    return merged.select(
         "message_id", "pos", "row_no", "GLN", "Bedrijfsnaam", "company_level_code",
         "company_role_code", "KvK", "Straat", "Postcode")
 
@@ -108,8 +106,7 @@ def violation_summary(spark: SparkSession, root: str) -> DataFrame:
     c_rows = feeds.clean_companies(feeds.company_rows(mutations))
     l_rows = feeds.clean_locations(feeds.location_rows(mutations))
     work = new_work_dir(spark, "violation-summary")
-    replace_table(_veiling_batches(spark, root), f"{work}/veiling")
-    batches = spark.read.parquet(f"{work}/veiling")
+    batches = store_and_reload(_veiling_batches(spark, root), f"{work}/veiling")
     counts = (
         feeds.company_violations(c_rows).select(F.lit("company").alias("feed"), F.lit(0).alias("r"))
         .unionByName(feeds.location_violations(l_rows).select(F.lit("location").alias("feed"),

@@ -19,3 +19,16 @@ def write_snapshot(df: DataFrame, path: str, sep: str = ";") -> None:
     """A CSV snapshot with header, all columns as text."""
     (df.write.mode("overwrite").option("header", True).option("sep", sep)
      .option("emptyValue", "").csv(path))
+
+
+def store_and_reload(df: DataFrame, path: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as Parquet (a full refresh of ``path``) and read it back.
+
+    Reading the stored copy cuts the lineage; the written schema is given to
+    the reader, so an empty result reads back as an empty table.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
