@@ -162,3 +162,32 @@ def test_band_thresholds(spark):
     df = spark.createDataFrame([(2.99,), (3.0,), (5.0,)], "x double")
     assert [r[0] for r in df.select(timesheets.band(F.col("x"), (3.0, 5.0))).collect()] == \
         ["groen", "oranje", "rood"]
+
+
+def test_organisation_roots_chains_and_cycles(spark):
+    from florin.operators.register import organisation_roots
+    links = spark.createDataFrame(
+        [("a", "b"), ("b", "c"), ("c", None), ("x", "y"), ("y", "x"), ("z", "x"), ("solo", None)],
+        "gln string, parent string")
+    out = {r.gln: (r.root_gln, r.depth, r.in_cycle) for r in organisation_roots(spark, links).collect()}
+    assert out == {"a": ("c", 2, False), "b": ("c", 1, False), "c": ("c", 0, False),
+                   "x": (None, None, True), "y": (None, None, True), "z": (None, None, True),
+                   "solo": ("solo", 0, False)}
+
+
+def test_register_merge_is_order_free(spark):
+    from florin.operators.register import merge_state, register_view
+    cols = ("gln string, change_date_time string, file_modified timestamp, source_file string, "
+            "row_idx bigint, company_name string, expiry_date string, "
+            "GLN_company_address_code_organisation string")
+    import datetime as dt
+    t = dt.datetime(2025, 1, 1)
+    d1 = spark.createDataFrame([("g1", "202401010000", t, "f1", 0, "old", None, None),
+                                ("g2", "202401010000", t, "f1", 1, "keep", None, None)], cols)
+    d2 = spark.createDataFrame([("g1", "202501010000", t, "f2", 0, "new", None, None),
+                                ("g2", "202501010000", t, "f2", 1, "gone", "20250101", None)], cols)
+    a = merge_state(merge_state(None, d1), d2)
+    b = merge_state(merge_state(merge_state(None, d2), d1), d2)
+    view_a = sorted((r.gln, r.company_name) for r in register_view(a).collect())
+    view_b = sorted((r.gln, r.company_name) for r in register_view(b).collect())
+    assert view_a == view_b == [("g1", "new")]
