@@ -1,0 +1,216 @@
+"""Cells of ``.xlsx`` workbooks held as binary content, and header promotion.
+
+Spark has no spreadsheet reader, so each workbook is opened inside an
+Arrow-batched ``mapInArrow`` task with ``zipfile`` and ``xml.etree``; the
+work spreads over workbooks. Only cell values are read (shared strings,
+inline strings, numbers, booleans, sparse cells); formulas, styling and
+merged ranges are not. Numbers formatted as dates, times or durations are
+rendered as text the way the feeds carry them:
+
+- date: ``yyyy-MM-dd``; date and time: ``yyyy-MM-dd HH:MM:SS``
+- time of day: ``HH:MM:SS``
+- duration (``[h]`` formats): ``HH:MM:SS``, or ``N days HH:MM:SS`` past a day
+
+Other numbers keep the text stored in the file. A file that is not a
+readable workbook gives one row with ``error`` set.
+
+``promote_header`` then turns the cells into rows of named columns with
+Spark: banner rows are skipped, the next row names the columns, and in
+two-tier mode an unnamed header cell takes its name from the row below.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+from xml.etree import ElementTree as ET
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from florin.operators.sizing import bounded_broadcast, spread
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
+# Built-in number formats: dates (14-17), date and time (22), times of day (18-21, 45, 47),
+# elapsed time (46).
+_DATE_FORMATS = {14, 15, 16, 17}
+_DATETIME_FORMATS = {22}
+_TIME_FORMATS = {18, 19, 20, 21, 45, 47}
+_DURATION_FORMATS = {46}
+
+CELL_SCHEMA = ("path string, sheet string, row_idx int, col_idx int, value string, "
+               "kind string, error string")
+
+
+def _col_index(ref: str) -> int:
+    n = 0
+    for ch in re.match(r"[A-Z]+", ref).group(0):
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _format_kinds(z: zipfile.ZipFile) -> list[str]:
+    """Per cell style index: 'date', 'datetime', 'time', 'duration' or 'number'."""
+    try:
+        root = ET.fromstring(z.read("xl/styles.xml"))
+    except KeyError:
+        return []
+    custom = {}
+    for nf in root.findall("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\[[^\]hms]*\]', "", nf.get("formatCode", "").lower())
+        fid = int(nf.get("numFmtId"))
+        if "[h" in code or "[m" in code:
+            custom[fid] = "duration"
+        elif re.search(r"[yd]", code):
+            custom[fid] = "datetime" if re.search(r"h|s", code) else "date"
+        elif re.search(r"h|s", code):
+            custom[fid] = "time"
+    kinds = []
+    for xf in root.findall("m:cellXfs/m:xf", _NS):
+        fid = int(xf.get("numFmtId", "0"))
+        if fid in custom:
+            kinds.append(custom[fid])
+        elif fid in _DATE_FORMATS:
+            kinds.append("date")
+        elif fid in _DATETIME_FORMATS:
+            kinds.append("datetime")
+        elif fid in _TIME_FORMATS:
+            kinds.append("time")
+        elif fid in _DURATION_FORMATS:
+            kinds.append("duration")
+        else:
+            kinds.append("number")
+    return kinds
+
+
+def _serial_datetime(serial: float) -> dt.datetime:
+    # 1900 date system, with the spreadsheet's fictitious 29 February 1900 (serial 60).
+    base = dt.datetime(1899, 12, 31) if serial < 60 else dt.datetime(1899, 12, 30)
+    return base + dt.timedelta(seconds=round(serial * 86400))
+
+
+def _render(raw: str, kind: str) -> str:
+    if kind == "number":
+        return raw
+    x = float(raw)
+    if kind == "date":
+        return _serial_datetime(x).strftime("%Y-%m-%d")
+    if kind == "datetime":
+        return _serial_datetime(x).strftime("%Y-%m-%d %H:%M:%S")
+    seconds = round(x * 86400)
+    if kind == "time":
+        seconds %= 86400
+    days, rest = divmod(seconds, 86400)
+    h, rest = divmod(rest, 3600)
+    m, s = divmod(rest, 60)
+    clock = f"{h:02d}:{m:02d}:{s:02d}"
+    return f"{days} days {clock}" if days else clock
+
+
+def workbook_cells(content: bytes, sheet: str | None):
+    """Yields (sheet, row_idx, col_idx, value, kind) of one sheet (first or named)."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    book = ET.fromstring(z.read("xl/workbook.xml"))
+    sheets = [(s.get("name"), s.get(f"{{{_NS['r']}}}id")) for s in book.findall("m:sheets/m:sheet", _NS)]
+    if not sheets:
+        raise ValueError("workbook has no sheets")
+    chosen = sheets[0] if sheet is None else next((s for s in sheets if s[0] == sheet), None)
+    if chosen is None:
+        raise ValueError(f"no sheet named {sheet!r}")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.findall("pr:Relationship", _NS)
+                  if r.get("Id") == chosen[1])
+    target = target.lstrip("/")
+    if not target.startswith("xl/"):
+        target = "xl/" + target
+    try:
+        shared_root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+        shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
+                  for si in shared_root.findall("m:si", _NS)]
+    except KeyError:
+        shared = []
+    kinds = _format_kinds(z)
+    data = ET.fromstring(z.read(target))
+    for row in data.iter(f"{{{_NS['m']}}}row"):
+        r = int(row.get("r")) - 1
+        for c in row.findall("m:c", _NS):
+            t = c.get("t", "n")
+            v = c.find("m:v", _NS)
+            if t == "inlineStr":
+                value = "".join(x.text or "" for x in c.iter(f"{{{_NS['m']}}}t"))
+                kind = "text"
+            elif v is None or v.text is None:
+                continue
+            elif t == "s":
+                value, kind = shared[int(v.text)], "text"
+            elif t in ("str", "e"):
+                value, kind = v.text, "text"
+            elif t == "b":
+                value, kind = ("TRUE" if v.text == "1" else "FALSE"), "boolean"
+            else:
+                style = int(c.get("s", "0"))
+                kind = kinds[style] if style < len(kinds) else "number"
+                value = _render(v.text, kind)
+            yield chosen[0], r, _col_index(c.get("r")), value, kind
+
+
+def _reader(sheet: str | None):
+    schema = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("row_idx", pa.int32()),
+                        ("col_idx", pa.int32()), ("value", pa.string()), ("kind", pa.string()),
+                        ("error", pa.string())])
+
+    def run(batches):
+        for batch in batches:
+            cols = batch.to_pydict()
+            out = {k: [] for k in schema.names}
+            for path, content in zip(cols["path"], cols["content"]):
+                try:
+                    cells = list(workbook_cells(bytes(content), sheet))
+                except (zipfile.BadZipFile, KeyError, ValueError, ET.ParseError, StopIteration) as exc:
+                    cells, error = [], f"{type(exc).__name__}: {exc}"
+                else:
+                    error = None
+                if error is not None:
+                    for k, v in zip(schema.names, (path, None, None, None, None, None, error)):
+                        out[k].append(v)
+                for sh, r, c, value, kind in cells:
+                    for k, v in zip(schema.names, (path, sh, r, c, value, kind, None)):
+                        out[k].append(v)
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
+    return run
+
+
+def read_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
+    """Cells of the first (or the named) sheet of every workbook in ``files(path, content)``."""
+    return spread(files.select("path", "content")).mapInArrow(_reader(sheet), CELL_SCHEMA)
+
+
+def promote_header(cells: DataFrame, skip: int = 0, two_tier: bool = False) -> DataFrame:
+    """Rows below the header as (path, sheet, row_no, col_idx, column, value).
+
+    Row ``skip`` (0-based) names the columns; in two-tier mode a header cell
+    that is missing or blank takes its name from the next row, which is then
+    not a data row. Data rows are numbered from 0 below the header. Headers
+    are one row per (file, column), so they join back as a checked broadcast.
+    """
+    ok = cells.filter(F.col("error").isNull())
+    keys = ["path", "sheet", "col_idx"]
+    first = ok.filter(F.col("row_idx") == skip).select(*keys, F.col("value").alias("_h1"))
+    header_rows = 1
+    if two_tier:
+        header_rows = 2
+        second = ok.filter(F.col("row_idx") == skip + 1).select(*keys, F.col("value").alias("_h2"))
+        names = first.join(second, keys, "full").select(
+            *keys, F.when(F.coalesce(F.trim("_h1"), F.lit("")) == "", F.col("_h2"))
+            .otherwise(F.col("_h1")).alias("column"))
+    else:
+        names = first.select(*keys, F.col("_h1").alias("column"))
+    data = ok.filter(F.col("row_idx") >= skip + header_rows)
+    return (data.join(bounded_broadcast(names), keys, "left")
+            .select("path", "sheet", (F.col("row_idx") - skip - header_rows).alias("row_no"),
+                    "col_idx", "column", "value"))
