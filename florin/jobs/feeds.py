@@ -26,9 +26,10 @@ def _mutations(spark: SparkSession, root: str) -> DataFrame:
 def clean_companies(spark: SparkSession, root: str) -> DataFrame:
     """Clean company rows, deliver them (all 26 columns per file) with their
     violations and input checks stored beside them; returns the cleaned rows."""
-    rows = feeds.company_rows(_mutations(spark, root))
-    cleaned = feeds.clean_companies(rows)
     out = new_work_dir(spark, "company-delivery")
+    # The de-duplicated input feeds six outputs: shuffle it once and keep it.
+    rows = store_and_reload(feeds.company_rows(_mutations(spark, root)), f"{out}/input")
+    cleaned = feeds.clean_companies(rows)
     stored = store_and_reload(cleaned.select("source_file", "row_idx", *P.FEED_COLUMNS), f"{out}/rows")
     replace_table(feeds.company_violations(cleaned), f"{out}/violations")
     replace_table(feeds.delimiter_cells(rows), f"{out}/delimiter_cells")
@@ -62,11 +63,11 @@ def find_duplicate_registrations(spark: SparkSession, root: str) -> DataFrame:
 def clean_locations(spark: SparkSession, root: str) -> DataFrame:
     """Clean location rows; deliver active and ended rows as separate files per
     batch with the violations beside them; returns the cleaned rows."""
-    cleaned = feeds.clean_locations(feeds.location_rows(_mutations(spark, root)))
     out = new_work_dir(spark, "location-delivery")
+    cleaned = feeds.clean_locations(feeds.location_rows(_mutations(spark, root)))
     stored = store_and_reload(cleaned.select("source_file", "row_idx", *P.FEED_COLUMNS, "status"),
                               f"{out}/rows", partition_by=["status"])
-    replace_table(feeds.location_violations(cleaned), f"{out}/violations")
+    replace_table(feeds.location_violations(stored), f"{out}/violations")
     return stored.select(*LOCATION_OUT)
 
 
