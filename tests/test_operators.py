@@ -191,3 +191,14 @@ def test_register_merge_is_order_free(spark):
     view_a = sorted((r.gln, r.company_name) for r in register_view(a).collect())
     view_b = sorted((r.gln, r.company_name) for r in register_view(b).collect())
     assert view_a == view_b == [("g1", "new")]
+
+
+def test_fill_down_across_buckets(spark):
+    rows = [("r1", 0, "a", None), ("r1", 1, None, "x"), ("r1", 2, None, None), ("r1", 3, "", None),
+            ("r1", 4, None, None), ("r1", 7, None, None), ("r2", 0, None, None), ("r2", 1, "b", None)]
+    df = spark.createDataFrame(rows, "f string, i bigint, k string, p string")
+    for size in (1, 2, 3, 100):
+        out = {(r.f, r.i): (r.k, r.p) for r in timesheets.fill_down(df, ["k", "p"], "f", "i", size).collect()}
+        assert out == {("r1", 0): ("a", None), ("r1", 1): ("a", "x"), ("r1", 2): ("a", "x"),
+                       ("r1", 3): ("", "x"), ("r1", 4): ("", "x"), ("r1", 7): ("", "x"),
+                       ("r2", 0): (None, None), ("r2", 1): ("b", None)}, size

@@ -11,7 +11,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from florin import presets as P
 from florin.jobs import certificates, codelists, dashboards, feeds, mail
