@@ -9,10 +9,11 @@ global window or a cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florin.functions.text import strip_ws
+from florin.operators.ordering import with_running_total
 from florin.operators.sizing import bounded_broadcast
 
 
@@ -83,16 +84,19 @@ def exact_quartiles(df: DataFrame, key: str, value: str, min_rows: int,
     """n, min, linear-interpolated quantiles and max per eligible group.
 
     Values are first reduced to (group, value, count), so a hot group
-    contributes one row per distinct value, not per row. A running count over
-    the distinct values of each group gives each value its rank range; the
-    values at ranks floor(h) and ceil(h), h = p * (n - 1), are then picked
-    by conditional aggregates.
+    contributes one row per distinct value, not per row. A running count in
+    (group, value) order, computed as a parallel prefix sum over a range-
+    partitioned sort (no window holds a whole group), gives each value its
+    rank range within its group; the values at ranks floor(h) and ceil(h),
+    h = p * (n - 1), are then picked by conditional aggregates.
     """
     vals = group_distribution(df, key, value, min_rows)
     distinct = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = distinct.withColumn("_hi", F.sum("_c").over(w) - 1).withColumn(
-        "_lo", F.col("_hi") - F.col("_c") + 1)
+    running = with_running_total(distinct, [F.col(key), F.col(value)], "_c", "_r")
+    starts = running.groupBy(key).agg(F.min(F.col("_r") - F.col("_c")).alias("_base"))
+    ranked = (running.join(bounded_broadcast(starts), key)
+              .withColumn("_hi", F.col("_r") - F.col("_base") - 1)
+              .withColumn("_lo", F.col("_hi") - F.col("_c") + 1))
     sizes = vals.groupBy(key).agg(F.count(F.lit(1)).alias("n_prices"),
                                   F.min(value).alias("min_v"), F.max(value).alias("max_v"))
     joined = ranked.join(sizes, key)
