@@ -8,10 +8,10 @@ check aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from florin.functions.text import col_, null_as_empty, strip_ws
+from florin.functions.text import strip_ws
 from florin.operators.sizing import bounded_broadcast
 
 # Python-style full matches: \d is any Unicode decimal digit, A is ASCII letters only.
@@ -20,25 +20,26 @@ _TYPE_PATTERNS = {"N": r"(?U)\A\d*\z", "A": r"\A[A-Za-z]*\z"}
 _FINAL_DOT_ZERO = r"\.0(?=\n?\z)"
 
 
-def rule_value(c, strip_dot_zero: bool) -> Column:
-    v = null_as_empty(c)
-    if strip_dot_zero:
-        v = F.regexp_replace(v, F.lit(_FINAL_DOT_ZERO), F.lit(""))
-    return v
+def _sql_text(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def field_violations(column: str, value: Column, ftype: str, max_len: int, row_label: Column):
-    """Conditional violation structs of one rule; null where the rule holds."""
-    prefix = F.concat(F.lit(f"{column}[row "), row_label.cast("string"), F.lit("]: "))
-    length = F.length(value)
-    out = [F.when(length > max_len, F.struct(
-        F.lit(column).alias("column"), F.lit("length").alias("rule"), value.alias("value"),
-        F.concat(prefix, F.lit("length "), length.cast("string"), F.lit(f" > {max_len}"))
-        .alias("message")))]
+def _sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _rule_structs(column: str, v: str, ftype: str, max_len: int, row_label: str) -> list[str]:
+    """SQL for the conditional violation structs of one rule (null where it holds)."""
+    prefix = f"{_sql_text(column + '[row ')}, CAST({row_label} AS STRING), ']: '"
+    name = _sql_text(column)
+    out = [f"CASE WHEN length({v}) > {max_len} THEN named_struct('column', {name}, "
+           f"'rule', 'length', 'value', {v}, 'message', concat({prefix}, 'length ', "
+           f"CAST(length({v}) AS STRING), {_sql_text(f' > {max_len}')})) END"]
     if ftype in _TYPE_PATTERNS:
-        out.append(F.when(~value.rlike(_TYPE_PATTERNS[ftype]), F.struct(
-            F.lit(column).alias("column"), F.lit("type").alias("rule"), value.alias("value"),
-            F.concat(prefix, F.lit(f"invalid ({ftype}): '"), value, F.lit("'")).alias("message"))))
+        out.append(f"CASE WHEN NOT {v} RLIKE {_sql_text(_TYPE_PATTERNS[ftype])} THEN "
+                   f"named_struct('column', {name}, 'rule', 'type', 'value', {v}, 'message', "
+                   f"concat({prefix}, {_sql_text(f'invalid ({ftype}): ' + chr(39))}, {v}, \"'\")) END")
     return out
 
 
@@ -46,27 +47,43 @@ def validate_fields(df: DataFrame, rules: dict, id_cols, row_label: str,
                     strip_dot_zero: bool, values: dict | None = None) -> DataFrame:
     """Violations of field rules: (id_cols..., column, rule, value, message).
 
-    ``values`` may map a rule column to the expression that yields it (for
-    rows held as maps); otherwise rule columns are matched to ``df.columns``
-    exactly, case included, and absent ones are skipped.
+    ``values`` may map a rule column to the SQL expression that yields it
+    (for rows held as maps); otherwise rule columns are matched to
+    ``df.columns`` exactly, case included, and absent ones are skipped.
+
+    The whole check is one generated SQL projection: the rule values first,
+    then an array of conditional structs that is filtered and exploded. It
+    is a single scan without shuffle, and building it costs two calls into
+    the JVM however many rules there are.
     """
-    structs = []
-    for column, (ftype, max_len) in rules.items():
+    sources = []
+    for column in rules:
         if values is not None:
-            if column not in values:
-                continue
-            source = values[column]
+            if column in values:
+                sources.append((column, values[column]))
         elif column in df.columns:
-            source = F.col(f"`{column}`")
-        else:
-            continue
-        v = rule_value(source, strip_dot_zero)
-        structs += field_violations(column, v, ftype, max_len, F.col(row_label))
-    ids = [F.col(c) for c in id_cols]
-    if not structs:
-        empty = F.array().cast("array<struct<column:string,rule:string,value:string,message:string>>")
-        return df.select(*ids, F.inline(empty))
-    return df.select(*ids, F.inline(F.filter(F.array(*structs), lambda s: s.isNotNull())))
+            sources.append((column, _sql_ident(column)))
+    ids = [_sql_ident(c) for c in id_cols]
+    label = _sql_ident(row_label)
+    if row_label not in id_cols:
+        ids_and_label = ids + [label]
+    else:
+        ids_and_label = ids
+    staged_cols = []
+    for i, (column, src) in enumerate(sources):
+        v = f"coalesce({src}, '')"
+        if strip_dot_zero:
+            v = f"regexp_replace({v}, {_sql_text(_FINAL_DOT_ZERO)}, '')"
+        staged_cols.append(f"{v} AS _v{i}")
+    if not sources:
+        empty = "CAST(array() AS array<struct<column:string,rule:string,value:string,message:string>>)"
+        return df.selectExpr(*ids, f"inline({empty})")
+    staged = df.selectExpr(*ids_and_label, *staged_cols)
+    structs = []
+    for i, (column, _) in enumerate(sources):
+        ftype, max_len = rules[column]
+        structs += _rule_structs(column, f"_v{i}", ftype, max_len, label)
+    return staged.selectExpr(*ids, f"inline(filter(array({', '.join(structs)}), x -> x IS NOT NULL))")
 
 
 def find_delimiter_cells(df: DataFrame, columns, id_cols, char: str = ";") -> DataFrame:
@@ -103,6 +120,3 @@ def find_duplicates(df: DataFrame, key: str, within: str) -> DataFrame:
     cond = (df[within] == dup_keys["_w"]) & df[key].eqNullSafe(dup_keys["_k"])
     return df.join(dup_keys, cond, "left_semi")
 
-
-def row_label(c) -> Column:
-    return col_(c).cast("string")

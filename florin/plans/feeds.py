@@ -100,28 +100,31 @@ def files_needed(rows: int, max_rows: int = P.MAX_ROWS_PER_FILE) -> int:
     return math.ceil(rows / max_rows)
 
 
+def counts_per_file(rows: DataFrame, violations: DataFrame, feed: str) -> DataFrame:
+    """Per file of one feed: rows, violation rows and rows with at least one violation."""
+    row_counts = rows.groupBy("source_file").agg(
+        F.countDistinct("row_idx").alias("rows"),
+        F.max("file_modified").alias("file_modified"))
+    viol = violations.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("violations"),
+        F.countDistinct("row_idx").alias("bad_rows"))
+    return (row_counts.join(viol, "source_file", "left")
+            .select("source_file", F.lit(feed).alias("feed"), "rows",
+                    F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+                    F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
+                    "file_modified"))
+
+
 def violation_counts_per_file(mutations: DataFrame) -> DataFrame:
     """Per company or location file: rows, violations and rows with a violation.
 
     Every row keeps its file key, so the counts of a file depend only on that
     file: a stream of whole files can compute them batch by batch.
     """
-    def per_file(rows: DataFrame, violations: DataFrame, feed: str) -> DataFrame:
-        row_counts = rows.groupBy("source_file").agg(
-            F.countDistinct("row_idx").alias("rows"),
-            F.max("file_modified").alias("file_modified"))
-        viol = violations.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("violations"),
-            F.countDistinct("row_idx").alias("bad_rows"))
-        return (row_counts.join(viol, "source_file", "left")
-                .select("source_file", F.lit(feed).alias("feed"), "rows",
-                        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
-                        F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
-                        "file_modified"))
     c_rows = clean_companies(company_rows(mutations))
     l_rows = clean_locations(location_rows(mutations))
-    return (per_file(c_rows, company_violations(c_rows), "company")
-            .unionByName(per_file(l_rows, location_violations(l_rows), "location")))
+    return (counts_per_file(c_rows, company_violations(c_rows), "company")
+            .unionByName(counts_per_file(l_rows, location_violations(l_rows), "location")))
 
 
 def quality_trend(per_file: DataFrame) -> DataFrame:

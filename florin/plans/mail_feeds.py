@@ -113,7 +113,7 @@ def veiling_removed_ids(batches: DataFrame) -> DataFrame:
 
 def veiling_violations(batches: DataFrame) -> DataFrame:
     """Field rules matched to the file's column names exactly; no '.0' removal."""
-    values = {c: _cell(c) for c in P.VEILING_RULES}
+    values = {c: f"try_element_at(cells, '{c}')" for c in P.VEILING_RULES}
     return quality.validate_fields(batches, P.VEILING_RULES, ["message_id", "row_no"], "row_no",
                                    strip_dot_zero=False, values=values)
 

@@ -40,14 +40,19 @@ def _write(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
 def process_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Company and location cleaning, both violation outputs and per-file counts of one batch."""
     batch = batch.persist()
-    companies = feeds.clean_companies(feeds.company_rows(batch))
-    locations = feeds.clean_locations(feeds.location_rows(batch))
+    companies = feeds.clean_companies(feeds.company_rows(batch)).persist()
+    locations = feeds.clean_locations(feeds.location_rows(batch)).persist()
+    company_violations = feeds.company_violations(companies).persist()
+    location_violations = feeds.location_violations(locations).persist()
     _write(companies, out_dir, "companies", batch_id)
     _write(locations, out_dir, "locations", batch_id)
-    _write(feeds.company_violations(companies), out_dir, "company_violations", batch_id)
-    _write(feeds.location_violations(locations), out_dir, "location_violations", batch_id)
-    _write(feeds.violation_counts_per_file(batch), out_dir, "file_counts", batch_id)
-    batch.unpersist()
+    _write(company_violations, out_dir, "company_violations", batch_id)
+    _write(location_violations, out_dir, "location_violations", batch_id)
+    counts = (feeds.counts_per_file(companies, company_violations, "company")
+              .unionByName(feeds.counts_per_file(locations, location_violations, "location")))
+    _write(counts, out_dir, "file_counts", batch_id)
+    for df in (company_violations, location_violations, companies, locations, batch):
+        df.unpersist()
 
 
 def run_feed_stream(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str,
