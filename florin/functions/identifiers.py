@@ -5,6 +5,10 @@ reads the text as an exact decimal number and keeps its integer part,
 truncated toward zero, when that fits a signed 64-bit integer; anything else
 is left as it was. The decimal point is moved by string arithmetic, so no
 digit is lost to floating point or to a fixed decimal scale.
+
+The expression is generated as SQL text over any input expression, so a
+feed with many repaired columns costs one parse, not hundreds of calls into
+the JVM.
 """
 
 from __future__ import annotations
@@ -12,32 +16,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from florin.functions.text import col_, strip_ws
-
-_NUMBER = r"\A([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+# sign, integer digits, fraction digits, exponent
+_NUMBER = r"'\\A([+-]?)([0-9]*)(?:\\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\\z'"
+_EDGE_WS = r"'(?U)\\A\\s+|\\s+\\z'"
 _MAX_INT_DIGITS = 19
+_FAR = 10 ** 18
+
+
+def repair_scientific_id_sql(raw: str) -> str:
+    """SQL for the repaired text of the SQL expression ``raw``."""
+    t = f"replace(replace(regexp_replace({raw}, {_EDGE_WS}, ''), ',', '.'), ' ', '')"
+    sign = f"regexp_extract({t}, {_NUMBER}, 1)"
+    int_part = f"regexp_extract({t}, {_NUMBER}, 2)"
+    frac = f"regexp_extract({t}, {_NUMBER}, 3)"
+    exp_text = f"regexp_extract({t}, {_NUMBER}, 4)"
+    digits = f"concat({int_part}, {frac})"
+    significant = f"regexp_replace({digits}, '\\\\A0+', '')"
+    exponent = (f"CASE WHEN {exp_text} = '' THEN 0 ELSE coalesce(try_cast({exp_text} AS BIGINT), "
+                f"CASE WHEN startswith({exp_text}, '-') THEN {-_FAR} ELSE {_FAR} END) END")
+    point = f"(CAST(length({int_part}) AS BIGINT) + {exponent} - (length({digits}) - length({significant})))"
+    integer_digits = (f"CASE WHEN length({significant}) = 0 OR {point} <= 0 THEN '0' "
+                      f"WHEN {point} > {_MAX_INT_DIGITS} THEN NULL "
+                      f"ELSE rpad({significant}, CAST({point} AS INT), '0') END")
+    value = f"try_cast(concat({sign}, {integer_digits}) AS BIGINT)"
+    is_number = f"({t} RLIKE {_NUMBER} AND length({int_part}) + length({frac}) > 0)"
+    return (f"CASE WHEN coalesce({is_number}, false) AND {value} IS NOT NULL "
+            f"THEN CAST({value} AS STRING) ELSE {raw} END")
 
 
-def repair_scientific_id(c) -> Column:
+def repair_scientific_id(column: str) -> Column:
     """Integer part of a decimal number written in the cell, else the cell unchanged."""
-    raw = col_(c)
-    t = F.regexp_replace(F.regexp_replace(strip_ws(raw), ",", "."), " ", "")
-    int_part = F.regexp_extract(t, _NUMBER, 2)
-    frac_part = F.regexp_extract(t, _NUMBER, 3)
-    exp_text = F.regexp_extract(t, _NUMBER, 4)
-    is_number = t.rlike(_NUMBER) & ((F.length(int_part) + F.length(frac_part)) > 0)
-    digits = F.concat(int_part, frac_part)
-    significant = F.regexp_replace(digits, r"\A0+", "")
-    leading_zeros = F.length(digits) - F.length(significant)
-    # Exponents beyond a long are capped; any such shift is far past 19 digits.
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(F.coalesce(
-        exp_text.try_cast("bigint"),
-        F.when(exp_text.startswith("-"), F.lit(-(10 ** 18))).otherwise(F.lit(10 ** 18))))
-    point = F.length(int_part).cast("bigint") + exponent - leading_zeros
-    integer_digits = (
-        F.when((F.length(significant) == 0) | (point <= 0), F.lit("0"))
-        .when(point > _MAX_INT_DIGITS, F.lit(None).cast("string"))
-        .otherwise(F.rpad(significant, point.cast("int"), "0"))
-    )
-    value = F.concat(F.regexp_extract(t, _NUMBER, 1), integer_digits).try_cast("bigint")
-    return F.when(is_number & value.isNotNull(), value.cast("string")).otherwise(raw)
+    return F.expr(repair_scientific_id_sql(f"`{column}`"))

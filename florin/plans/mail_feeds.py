@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from florin import presets as P
-from florin.functions.identifiers import repair_scientific_id
+from florin.functions.identifiers import repair_scientific_id, repair_scientific_id_sql
 from florin.functions.text import has_text, is_empty
 from florin.operators import cleaning, quality
 from florin.operators.sizing import bounded_broadcast
@@ -45,16 +45,22 @@ def feed_attachments(messages: DataFrame) -> DataFrame:
     return veiling_attachments(messages).unionByName(bulb_attachments(messages))
 
 
-def parsed_veiling(messages: DataFrame) -> DataFrame:
-    files = veiling_attachments(messages).filter(F.col("ok"))
+def parsed_veiling(messages: DataFrame, attachments: DataFrame | None = None) -> DataFrame:
+    files = (veiling_attachments(messages) if attachments is None else attachments).filter(F.col("ok"))
     return feed_sources.parse_two_header_files(files)
 
 
-def veiling_rejects(messages: DataFrame) -> DataFrame:
-    """Attachments that failed to decode, or files too short or with repeated names."""
-    undecodable = (veiling_attachments(messages).filter(~F.col("ok"))
+def veiling_rejects(messages: DataFrame, attachments: DataFrame | None = None,
+                    parsed: DataFrame | None = None) -> DataFrame:
+    """Attachments that failed to decode, or files too short or with repeated names.
+
+    Already decoded attachments and parsed files may be passed in to avoid
+    decoding and parsing them again."""
+    attachments = veiling_attachments(messages) if attachments is None else attachments
+    parsed = parsed_veiling(messages, attachments) if parsed is None else parsed
+    undecodable = (attachments.filter(~F.col("ok"))
                    .select("message_id", F.lit("undecodable base64").alias("reason")))
-    unparsable = (parsed_veiling(messages).filter(F.col("reject_reason").isNotNull())
+    unparsable = (parsed.filter(F.col("reject_reason").isNotNull())
                   .select("message_id", F.col("reject_reason").alias("reason")))
     return undecodable.unionByName(unparsable)
 
@@ -78,27 +84,36 @@ def cleaned_veiling_batches(parsed: DataFrame) -> DataFrame:
         all_empty("street_number").alias("_no_number"),
         F.posexplode(rows).alias("row_no", "cells"),
     )
-    requester = repair_scientific_id(_cell("GLN_code_requester"))
+
+    def cell(name: str) -> str:
+        return f"try_element_at(cells, '{name}')"
+
+    def text(name: str) -> str:
+        return f"coalesce({cell(name)}, '')"
+
+    requester = repair_scientific_id_sql(cell("GLN_code_requester"))
+    kvk = text("chamber_registration_number")
     edits = {
         "GLN_code_requester": requester,
-        "change_date_time": repair_scientific_id(_cell("change_date_time")),
-        "request_date_time": repair_scientific_id(_cell("request_date_time")),
-        "Sector_code": F.when(has_text(requester), F.lit("1"))
-        .otherwise(_cell("Sector_code")),
-        "country_prod_code": _cell("country_name_code"),
-        "postal_identification_code": F.when(F.col("_no_postcode"), F.lit("0"))
-        .otherwise(_cell("postal_identification_code")),
-        "street_number": F.when(F.col("_no_number"), F.lit("0")).otherwise(_cell("street_number")),
-        "chamber_registration_number": cleaning.pad_kvk(_cell("chamber_registration_number")),
+        "change_date_time": repair_scientific_id_sql(cell("change_date_time")),
+        "request_date_time": repair_scientific_id_sql(cell("request_date_time")),
+        "Sector_code": f"CASE WHEN coalesce({requester} RLIKE '(?U)\\\\S', false) THEN '1' "
+                       f"ELSE {cell('Sector_code')} END",
+        "country_prod_code": cell("country_name_code"),
+        "postal_identification_code": f"CASE WHEN _no_postcode THEN '0' "
+                                      f"ELSE {cell('postal_identification_code')} END",
+        "street_number": f"CASE WHEN _no_number THEN '0' ELSE {cell('street_number')} END",
+        "chamber_registration_number": f"CASE WHEN length({kvk}) BETWEEN 2 AND 7 "
+                                       f"THEN concat('0', {kvk}) ELSE {kvk} END",
     }
     # Rows keep all their file's cells; edited cells replace the originals.
-    edited = F.map_concat(
-        F.map_filter(F.col("cells"), lambda k, v: ~k.isin(*edits.keys())),
-        F.create_map(*[x for k, v in edits.items() for x in (F.lit(k), v)]),
-    )
-    return staged.select(
-        "message_id", F.col("row_no").cast("int").alias("row_no"), edited.alias("cells"),
-    ).withColumn("removed", cleaning.expired(_cell("expiry_date")))
+    keys = ", ".join(f"'{k}'" for k in edits)
+    pairs = ", ".join(f"'{k}', {v}" for k, v in edits.items())
+    edited = f"map_concat(map_filter(cells, (k, v) -> NOT k IN ({keys})), map({pairs}))"
+    expiry = f"regexp_replace({cell('expiry_date')}, '(?U)\\\\A\\\\s+|\\\\s+\\\\z', '')"
+    return staged.selectExpr(
+        "message_id", "CAST(row_no AS INT) AS row_no", f"{edited} AS cells",
+        f"coalesce(length({expiry}) > 0, false) AS removed")
 
 
 def veiling_kept(batches: DataFrame) -> DataFrame:

@@ -84,24 +84,28 @@ def feed_stream_output(spark: SparkSession, out_dir: str, name: str) -> DataFram
 def process_message_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Veiling cleaning of the messages of one batch (already once per message)."""
     batch = batch.persist()
-    parsed = mail_feeds.parsed_veiling(batch)
+    attachments = mail_feeds.veiling_attachments(batch).persist()
+    parsed = mail_feeds.parsed_veiling(batch, attachments).persist()
     batches = mail_feeds.cleaned_veiling_batches(parsed).persist()
     _write(mail_feeds.veiling_kept(batches), out_dir, "kept", batch_id)
     _write(mail_feeds.veiling_removed_ids(batches), out_dir, "removed_ids", batch_id)
     _write(mail_feeds.veiling_violations(batches), out_dir, "violations", batch_id)
-    _write(mail_feeds.veiling_rejects(batch), out_dir, "quarantine", batch_id)
-    batches.unpersist()
-    batch.unpersist()
+    _write(mail_feeds.veiling_rejects(batch, attachments, parsed), out_dir, "quarantine", batch_id)
+    for df in (batches, parsed, attachments, batch):
+        df.unpersist()
 
 
 def run_message_stream(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str,
-                       checkpoint_dir: str, max_batches: int | None = None):
+                       checkpoint_dir: str, max_batches: int | None = None,
+                       files_per_trigger: int = 4):
     """Process landed messages; a message landing twice is processed once.
 
-    Deduplication keeps the ids seen so far in the query's state (no
-    watermark, so a late message is never dropped as late).
+    Messages are independent deliveries, so one micro-batch may take several
+    landed files (oldest first). Deduplication keeps the ids seen so far in
+    the query's state (no watermark, so a late message is never dropped as
+    late); the state grows with the number of distinct message ids.
     """
-    stream = landed_stream(spark, landing_dir, schema).dropDuplicates(["message_id"])
+    stream = landed_stream(spark, landing_dir, schema, files_per_trigger).dropDuplicates(["message_id"])
     query = (stream.writeStream.queryName(f"messages_{abs(hash(checkpoint_dir)) % 10**8}")
              .foreachBatch(lambda df, i: process_message_batch(df, i, out_dir))
              .option("checkpointLocation", checkpoint_dir))

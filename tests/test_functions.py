@@ -32,7 +32,7 @@ def test_split_product_names(spark):
 def test_repair_scientific_ids(spark):
     values = ["8,71378E+12", "0012", "12,7", "abc", "", None, "-0.5", "1e5",
               "9223372036854775808", " 12 "]
-    got = one_column(spark, values, repair_scientific_id)
+    got = one_column(spark, values, lambda c: repair_scientific_id("v"))
     assert got == ["8713780000000", "12", "12", "abc", "", None, "0", "100000",
                    "9223372036854775808", "12"]
 
