@@ -20,7 +20,17 @@ def genus_and_species(c) -> tuple[Column, Column]:
     word 1 alone when word 2 is absent or ends in ``grp`` in any case (a
     cultivar group, not a species). Blank names give two nulls.
     """
-    words = name_words(c)
+    return genus_and_species_of_words(name_words(c))
+
+
+def genus_and_species_of_words(words) -> tuple[Column, Column]:
+    """(genus, genus_species) from the word array of a trade name.
+
+    Select the word array as a column of its own first: Catalyst then keeps
+    the regular-expression split in its own projection and evaluates it once
+    per row instead of once per use.
+    """
+    words = col_(words)
     w1 = F.get(words, 0)
     w2 = F.get(words, 1)
     genus_species = (

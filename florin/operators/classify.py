@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from florin.functions.names import genus_and_species
+from florin.functions.names import genus_and_species_of_words, name_words
 from florin.functions.text import null_as_empty
 from florin.operators.sizing import bounded_broadcast
 
@@ -61,10 +61,11 @@ def range_brick(group_code) -> Column:
 
 def split_product_names(products: DataFrame, name_col: str = "combined_product") -> DataFrame:
     """One row per distinct product_id with its genus and genus-species words."""
-    genus, genus_species = genus_and_species(name_col)
+    genus, genus_species = genus_and_species_of_words("_words")
     return (
         products.select("product_id", name_col)
         .dropDuplicates(["product_id"])
+        .select("product_id", name_words(name_col).alias("_words"))
         .select("product_id", genus.alias("genus"), genus_species.alias("genus_species"))
     )
 
@@ -169,10 +170,13 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
     smallest brick code each requested rule yields on its own (null if none),
     plus ``group_code``."""
     rules = set(rules)
-    genus, genus_species = genus_and_species("combined_product")
+    genus, genus_species = genus_and_species_of_words("_words")
     base = products.select(
         "product_id", "group_code",
         null_as_empty("plant_registration_number").alias("reg"),
+        name_words("combined_product").alias("_words"),
+    ).select(
+        "product_id", "group_code", "reg",
         genus.alias("n_genus"), genus_species.alias("n_gs"),
     )
 
