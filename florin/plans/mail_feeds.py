@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from florin import presets as P
-from florin.functions.identifiers import repair_scientific_id, repair_scientific_id_sql
+from florin.functions.identifiers import with_repaired_ids
 from florin.functions.text import has_text, is_empty
 from florin.operators import cleaning, quality
 from florin.operators.sizing import bounded_broadcast
@@ -91,13 +91,17 @@ def cleaned_veiling_batches(parsed: DataFrame) -> DataFrame:
     def text(name: str) -> str:
         return f"coalesce({cell(name)}, '')"
 
-    requester = repair_scientific_id_sql(cell("GLN_code_requester"))
+    staged = with_repaired_ids(staged, {
+        "_requester": cell("GLN_code_requester"),
+        "_change": cell("change_date_time"),
+        "_request": cell("request_date_time"),
+    })
     kvk = text("chamber_registration_number")
     edits = {
-        "GLN_code_requester": requester,
-        "change_date_time": repair_scientific_id_sql(cell("change_date_time")),
-        "request_date_time": repair_scientific_id_sql(cell("request_date_time")),
-        "Sector_code": f"CASE WHEN coalesce({requester} RLIKE '(?U)\\\\S', false) THEN '1' "
+        "GLN_code_requester": "_requester",
+        "change_date_time": "_change",
+        "request_date_time": "_request",
+        "Sector_code": f"CASE WHEN coalesce(_requester RLIKE '(?U)\\\\S', false) THEN '1' "
                        f"ELSE {cell('Sector_code')} END",
         "country_prod_code": cell("country_name_code"),
         "postal_identification_code": f"CASE WHEN _no_postcode THEN '0' "
@@ -140,9 +144,9 @@ def veiling_wide(batches: DataFrame) -> DataFrame:
 
 
 def repaired_cells(cells: DataFrame) -> DataFrame:
-    return (cells.filter(F.col("column").isin(*REPAIRED_COLUMNS))
-            .select("message_id", "row_no", "column", "value",
-                    repair_scientific_id("value").alias("repaired")))
+    picked = (cells.filter(F.col("column").isin(*REPAIRED_COLUMNS))
+              .select("message_id", "row_no", "column", "value"))
+    return with_repaired_ids(picked, {"repaired": "value"})
 
 
 def padded_kvk_cells(cells: DataFrame) -> DataFrame:
