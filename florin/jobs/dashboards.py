@@ -10,7 +10,7 @@ from florin.functions.durations import seconds_to_hours
 from florin.operators import metrics as Mx
 from florin.operators import timesheets as T
 from florin.session import new_work_dir
-from florin.sinks.tables import replace_table
+from florin.sinks.tables import replace_table, store_and_reload
 from florin.tables import read_table
 
 
@@ -106,14 +106,18 @@ def timesheet_category_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timesheet_status(spark: SparkSession, root: str) -> DataFrame:
-    """Status tiles; publishes the per-person tables and the rounded per-task hours beside them."""
-    entries = _entries(spark, root)
+    """Status tiles; publishes the per-person tables and the rounded per-task hours beside them.
+
+    The entries are read once: one grouping-sets aggregation gives the
+    person, task and overall sums, stored as a small table from which the
+    three outputs are derived."""
     out = new_work_dir(spark, "timesheet-status")
-    (T.hours_per_person(entries).write.mode("overwrite").partitionBy("category")
+    measures = store_and_reload(T.report_measures(_entries(spark, root)), f"{out}/measures")
+    (T.person_hours_of(measures).write.mode("overwrite").partitionBy("category")
      .parquet(f"{out}/per_person"))
-    replace_table(T.hours_per_task(entries).withColumn("hours", F.bround("hours", 2)),
+    replace_table(T.task_hours_of(measures).withColumn("hours", F.bround("hours", 2)),
                   f"{out}/per_task")
-    return T.status_tiles(T.category_totals(entries))
+    return T.status_tiles(T.category_totals_of(measures))
 
 
 def fill_down_report_cells(spark: SparkSession, root: str) -> DataFrame:

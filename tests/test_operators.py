@@ -1,5 +1,7 @@
 """Edge cases of the operators on small tables built here (all rows are made up)."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,3 +204,48 @@ def test_fill_down_across_buckets(spark):
         assert out == {("r1", 0): ("a", None), ("r1", 1): ("a", "x"), ("r1", 2): ("a", "x"),
                        ("r1", 3): ("", "x"), ("r1", 4): ("", "x"), ("r1", 7): ("", "x"),
                        ("r2", 0): (None, None), ("r2", 1): ("b", None)}, size
+
+
+def _rows(df, cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def test_report_measures_match_separate_aggregates(spark):
+    # Made-up entries: a null person, a null task, a null duration, overlapping
+    # categories and a person with no sick entries.
+    df = spark.createDataFrame(
+        [("Ziekteverlof", "1:00:00", "text", "ann"), ("Beheer", "2:30:00", "text", "ann"),
+         ("ziek", None, "text", "bob"), (None, "0:15:00", "text", "bob"),
+         ("overwerk", "3:00:00", "text", None), ("Beheer", "1:00:00", "text", "ann")],
+        "taak string, duur string, duur_type string, persoon string")
+    entries = timesheets.with_hours(df)
+    measures = timesheets.report_measures(entries)
+    assert (_rows(timesheets.person_hours_of(measures), ["category", "persoon", "hours"])
+            == _rows(timesheets.hours_per_person(entries), ["category", "persoon", "hours"]))
+    assert (_rows(timesheets.task_hours_of(measures), ["taak", "hours"])
+            == _rows(timesheets.hours_per_task(entries), ["taak", "hours"]))
+    totals_cols = timesheets.category_totals(entries).columns
+    assert (timesheets.category_totals_of(measures).collect()
+            == timesheets.category_totals(entries).select(*totals_cols).collect())
+
+
+def test_report_measures_of_no_entries(spark):
+    df = spark.createDataFrame([], "taak string, duur string, duur_type string, persoon string")
+    measures = timesheets.report_measures(timesheets.with_hours(df))
+    tiles = timesheets.status_tiles(timesheets.category_totals_of(measures)).collect()
+    assert [(t.panel, t.color, t.hours) for t in tiles] == [("home", "groen", 0.0)]
+    assert timesheets.person_hours_of(measures).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_report_measures_on_stored_timesheets(spark, sf):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], sf, "timesheets.parquet")
+    entries = timesheets.with_hours(spark.read.parquet(path))
+    measures = timesheets.report_measures(entries).cache()
+    assert (_rows(timesheets.person_hours_of(measures), ["category", "persoon", "hours"])
+            == _rows(timesheets.hours_per_person(entries), ["category", "persoon", "hours"]))
+    assert (_rows(timesheets.task_hours_of(measures), ["taak", "hours"])
+            == _rows(timesheets.hours_per_task(entries), ["taak", "hours"]))
+    totals_cols = timesheets.category_totals(entries).columns
+    assert (timesheets.category_totals_of(measures).collect()
+            == timesheets.category_totals(entries).select(*totals_cols).collect())
