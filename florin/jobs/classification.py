@@ -19,8 +19,8 @@ CLASSIFY_INPUTS = ("products", "plants", "genera", "species", "product_groups",
 
 def _inputs(spark: SparkSession, root: str):
     t = read_tables(spark, root, CLASSIFY_INPUTS)
-    return (t["products"], t["plants"], t["genera"], t["species"],
-            t["product_groups"], t["bricks"])
+    return C.typed_inputs(t["products"], t["plants"], t["genera"], t["species"],
+                          t["product_groups"], t["bricks"])
 
 
 def classified_products(spark: SparkSession, root: str) -> DataFrame:

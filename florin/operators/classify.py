@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from florin.functions.names import genus_and_species_of_words, name_words
 from florin.functions.text import null_as_empty
+from florin.operators.cleaning import cast_keys
 from florin.operators.sizing import bounded_broadcast
 
 # Fallback bricks of rule 8: below the first bound, above the second, otherwise.
@@ -49,6 +50,24 @@ PLANT_RULES = {1, 2, 3, 4}
 GROUP_RULES = {1, 2, 3, 4, 5, 6, 7}
 
 
+# Integer keys of the inputs; text copies of the tables are cast on the way in.
+PRODUCT_KEYS = ("product_id", "group_code")
+GROUP_KEYS = ("group_code", "gpc_application", "brick_code_through_group_code")
+BRICK_KEYS = ("brick_code", "gpc_application")
+
+
+def typed_inputs(products: DataFrame, plants: DataFrame, genera: DataFrame, species: DataFrame,
+                 groups: DataFrame, bricks: DataFrame):
+    """The six inputs with integer keys, however they were landed.
+
+    Product keys must be sound, so junk fails the job; junk in a mapping
+    table's key only makes that mapping row unusable. Typed tables pass
+    through unchanged.
+    """
+    return (cast_keys(products, PRODUCT_KEYS, strict=True), plants, genera, species,
+            cast_keys(groups, GROUP_KEYS), cast_keys(bricks, BRICK_KEYS))
+
+
 def range_brick(group_code) -> Column:
     gc = F.col(group_code) if isinstance(group_code, str) else group_code
     return (

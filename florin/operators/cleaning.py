@@ -124,3 +124,39 @@ def normalize_columns(df: DataFrame, mapping: dict | None = None,
     if len(set(names)) != len(names):
         raise ValueError(f"column names collide after normalising: {names}")
     return df.toDF(*names)
+
+
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+
+
+def cast_keys(df: DataFrame, columns, strict: bool = False, fill_text: bool = False) -> DataFrame:
+    """Integer key columns, whatever type they were landed as.
+
+    Text keys may carry spreadsheet decimals (``10600000.0``), so they are read
+    as ``decimal(38,10)`` and truncated to ``bigint``; blank text is null. A
+    strict cast fails the job on any other value (for keys that must be
+    sound, such as product keys); a lenient one turns it into null (for
+    mapping tables). Columns that are already integral are only widened to
+    ``bigint``. With ``fill_text`` null text in the other columns becomes ''.
+    """
+    types = dict(df.dtypes)
+    keys = set(columns)
+
+    def key(name: str) -> Column:
+        c = F.col(f"`{name}`")
+        if types[name] in _INTEGRAL:
+            return c.cast("bigint").alias(name)
+        text = F.nullif(strip_ws(c.cast("string")), F.lit(""))
+        value = text.try_cast("decimal(38,10)").try_cast("bigint")
+        if strict:
+            value = F.when(text.isNotNull() & value.isNull(), F.raise_error(
+                F.concat(F.lit(f"not an integer key in {name}: "), text))).otherwise(value)
+        return value.cast("bigint").alias(name)
+
+    def other(name: str) -> Column:
+        c = F.col(f"`{name}`")
+        if fill_text and types[name] == "string":
+            return F.coalesce(c, F.lit("")).alias(name)
+        return c
+
+    return df.select(*[key(c) if c in keys else other(c) for c in df.columns])

@@ -249,3 +249,18 @@ def test_report_measures_on_stored_timesheets(spark, sf):
     totals_cols = timesheets.category_totals(entries).columns
     assert (timesheets.category_totals_of(measures).collect()
             == timesheets.category_totals(entries).select(*totals_cols).collect())
+
+
+def test_cast_keys_lenient_and_strict(spark):
+    # Made-up keys as a spreadsheet export writes them.
+    df = spark.createDataFrame(
+        [("10600000", "10600000.0", 7, None), (" 42 ", "", 8, "x"), (None, "abc", 9, None),
+         ("-3.9", "1e3", 10, "y")],
+        "a string, b string, c int, t string")
+    got = cleaning.cast_keys(df, ["a", "b", "c"], fill_text=True)
+    assert dict(got.dtypes) == {"a": "bigint", "b": "bigint", "c": "bigint", "t": "string"}
+    assert [tuple(r) for r in got.collect()] == [
+        (10600000, 10600000, 7, ""), (42, None, 8, "x"), (None, None, 9, ""), (-3, 1000, 10, "y")]
+    assert cleaning.cast_keys(df, ["a"], strict=True).count() == 4
+    with pytest.raises(Exception, match="not an integer key in b: abc"):
+        cleaning.cast_keys(df, ["b"], strict=True).collect()
