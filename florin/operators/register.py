@@ -9,8 +9,9 @@ an ended GLN back; the register is the state without tombstones.
 
 Hierarchy. Roots are found by pointer jumping: each round joins the table to
 itself and doubles the distance every unresolved GLN looks ahead, so chains
-of length d resolve in about log2(d) rounds of distributed joins. Lineage is
-cut every round by a reliable checkpoint.
+of length d resolve in about log2(d) rounds of distributed joins, each over
+the GLNs still unresolved. Lineage is cut every round by a reliable
+checkpoint.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from florin.functions.text import strip_ws
 from florin.operators.cleaning import expired
-from florin.operators.sizing import bounded_broadcast
+from florin.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 _GLN_OK = r"\A[0-9]{13}\z"
 
@@ -79,7 +80,15 @@ def parent_links(register: DataFrame) -> DataFrame:
                          .alias("parent"))
 
 
-def organisation_roots(spark: SparkSession, links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _sizes(state: DataFrame) -> tuple[int, int]:
+    """(all GLNs, unresolved GLNs) of a stored state, in one pass."""
+    row = state.agg(F.count(F.lit(1)).alias("n"),
+                    F.count(F.when(~F.col("done"), 1)).alias("open")).first()
+    return int(row["n"]), int(row["open"])
+
+
+def organisation_roots(spark: SparkSession, links: DataFrame, max_rounds: int = 64,
+                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Root, depth and cycle flag of every GLN by pointer jumping.
 
     State per GLN: ``anc`` (the GLN reached so far), ``dist`` (steps to it) and
@@ -87,6 +96,13 @@ def organisation_roots(spark: SparkSession, links: DataFrame, max_rounds: int =
     of ``anc``. When a round resolves no new GLN, every unresolved one lies on
     or leads into a cycle: a chain without cycle of length d > 2^k would hold
     a GLN of depth in (2^(k-1), 2^k], which round k resolves.
+
+    Only unresolved GLNs take part in a round's join; resolved ones pass
+    through. The unresolved GLNs are counted every round, so once they are
+    few they are broadcast and the state is scanned rather than shuffled.
+    Every ``anc`` is a GLN of the state by construction (parents are
+    registered GLNs), so the join is an inner one; each round checks that no
+    GLN was lost or repeated.
     """
     state = links.select(
         "gln",
@@ -94,21 +110,22 @@ def organisation_roots(spark: SparkSession, links: DataFrame, max_rounds: int =
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         F.col("parent").isNull().alias("done"),
     ).checkpoint()
-    open_count = state.filter(~F.col("done")).count()
+    total, open_count = _sizes(state)
     for _ in range(max_rounds):
         if open_count == 0:
             break
+        open_rows = state.filter(~F.col("done"))
+        if open_count <= max_broadcast_rows:
+            open_rows = F.broadcast(open_rows)
         nxt = state.select(F.col("gln").alias("_g"), F.col("anc").alias("_anc"),
                            F.col("dist").alias("_dist"), F.col("done").alias("_done"))
-        stepped = state.join(nxt, state["anc"] == nxt["_g"], "left")
-        open_row = ~F.col("done")
-        state = stepped.select(
-            "gln",
-            F.when(open_row, F.col("_anc")).otherwise(F.col("anc")).alias("anc"),
-            F.when(open_row, F.col("dist") + F.col("_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(open_row, F.col("_done")).otherwise(F.col("done")).alias("done"),
-        ).checkpoint()
-        new_open = state.filter(~F.col("done")).count()
+        stepped = nxt.join(open_rows, open_rows["anc"] == nxt["_g"]).select(
+            "gln", F.col("_anc").alias("anc"), (F.col("dist") + F.col("_dist")).alias("dist"),
+            F.col("_done").alias("done"))
+        state = state.filter(F.col("done")).unionByName(stepped).checkpoint()
+        n, new_open = _sizes(state)
+        if n != total:
+            raise RuntimeError(f"pointer jumping changed the number of GLNs: {total} -> {n}")
         if new_open == open_count:
             break
         open_count = new_open
