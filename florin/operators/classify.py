@@ -21,11 +21,15 @@ Rules, first non-null wins, smallest code within a rule:
 Rules 1-5 require the brick's application to equal the product group's. In
 rules 1-4 null text counts as ``''``; codes never match when null.
 
-Plan shape: every mapping lookup is first reduced to one row per key, so no
-join multiplies products. The only large shuffles are building the plant
-taxonomy, joining it to products on the registration number, and the final
-per-product aggregation (partially aggregated map-side). All lookups are
-small, size-checked broadcasts evaluated in the same codegen stage.
+Plan shape: every lookup is first reduced to one row per key, so no join
+multiplies products. The plant rules 1 and 3 are settled per (registration
+number, application) from the registry and the brick lookups before products
+arrive, and the existence test of rules 2 and 4 looks at distinct
+registration numbers; products therefore meet at most one row per key even
+when many plants share a registration number. The large shuffles are the
+product join on the registration number and the final per-product
+aggregation (partially aggregated map-side); lookups are size-checked
+broadcasts evaluated in the same codegen stage.
 """
 
 from __future__ import annotations
@@ -168,6 +172,32 @@ def _group_lookup(groups: DataFrame, bricks: DataFrame, rules: set[int]) -> Data
     return g
 
 
+def _plant_bricks(taxonomy: DataFrame, gs_lookup: DataFrame | None,
+                  g_lookup: DataFrame | None) -> DataFrame:
+    """Rules 1 and 3 per (registration number, application): the smallest
+    ``GS`` brick named like one of the plants' genus-species labels (``b1``)
+    and the smallest ``G`` brick named like one of their genera (``b3``).
+
+    Built from the plant registry and the brick lookups alone, one row per
+    key, so products join it without pairing them with every plant of a
+    shared registration number. Each label meets at most one brick per
+    application, and the result is aggregated partially before its shuffle.
+    """
+    reg = F.col("plant_registration_number").alias("_reg")
+    parts = []
+    for lookup, label, out, other in ((gs_lookup, "genus_species", "b1", "b3"),
+                                      (g_lookup, "latin_genus_name", "b3", "b1")):
+        if lookup is None:
+            continue
+        labels = taxonomy.select(reg, F.col(label).alias("_name")).distinct()
+        parts.append(labels.join(lookup, "_name").select(
+            "_reg", "_app", F.col("_brick").alias(out), F.lit(None).cast("bigint").alias(other)))
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.unionByName(part)
+    return both.groupBy("_reg", "_app").agg(F.min("b1").alias("b1"), F.min("b3").alias("b3"))
+
+
 def _attach(df: DataFrame, lookup: DataFrame, cond_pairs, out: str) -> DataFrame:
     """Left-join a one-row-per-key lookup and keep its ``_brick`` as ``out``."""
     # Fresh aliases give the lookup new attribute ids, so one lookup can be
@@ -199,13 +229,18 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
         genus.alias("n_genus"), genus_species.alias("n_gs"),
     )
 
+    gs_lookup = g_lookup = None
+    if rules & {1, 5}:
+        gs_lookup = bounded_broadcast(_brick_lookup(bricks, "GS"))
+    if 3 in rules:
+        g_lookup = bounded_broadcast(_brick_lookup(bricks, "G"))
+
     if rules & PLANT_RULES:
-        taxonomy = plant_taxonomy(plants, genera, species).select(
-            F.col("plant_registration_number").alias("t_reg"),
-            F.col("genus_species").alias("t_gs"),
-            F.col("latin_genus_name").alias("t_genus"),
-        )
-        base = base.join(taxonomy, base["reg"] == taxonomy["t_reg"], "left")
+        taxonomy = plant_taxonomy(plants, genera, species)
+        # Existence of a plant is a join against the distinct registration
+        # numbers, so a number shared by many plants never multiplies products.
+        regs = taxonomy.select(F.col("plant_registration_number").alias("t_reg")).distinct()
+        base = base.join(regs, base["reg"] == regs["t_reg"], "left")
         has_plant = F.col("t_reg").isNotNull()
     else:
         has_plant = F.lit(False)
@@ -214,15 +249,11 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
         g = bounded_broadcast(_group_lookup(groups, bricks, rules))
         base = base.join(g, base["group_code"] == g["g_code"], "left")
 
-    gs_lookup = g_lookup = None
-    if rules & {1, 5}:
-        gs_lookup = bounded_broadcast(_brick_lookup(bricks, "GS"))
-    if 3 in rules:
-        g_lookup = bounded_broadcast(_brick_lookup(bricks, "G"))
-    if 1 in rules:
-        base = _attach(base, gs_lookup, [("g_app", "_app"), ("t_gs", "_name")], "b1")
-    if 3 in rules:
-        base = _attach(base, g_lookup, [("g_app", "_app"), ("t_genus", "_name")], "b3")
+    if rules & {1, 3}:
+        plant_bricks = bounded_broadcast(_plant_bricks(taxonomy, gs_lookup, g_lookup))
+        base = (base.join(plant_bricks, (base["reg"] == plant_bricks["_reg"])
+                          & (base["g_app"] == plant_bricks["_app"]), "left")
+                .drop("_reg", "_app"))
     if 5 in rules:
         base = _attach(base, gs_lookup, [("g_app", "_app"), ("n_gs", "_name")], "b5")
     if 6 in rules:

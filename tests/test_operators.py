@@ -142,6 +142,43 @@ def test_hierarchy_levels(spark):
     assert out == [(10000000, 30), (10010000, 31), (10010100, 32)]
 
 
+def test_plants_sharing_a_registration_number(spark):
+    # Made-up registry: three plants share one number (one with a null number,
+    # which counts as ''), so products must not be multiplied by plants.
+    products = spark.createDataFrame(
+        [(1, 10600000, "p1", "Zz"), (2, 10600000, None, "Zz"), (2, 10600000, None, "Zz"),
+         (3, 10600000, "p2", "Zz")],
+        "product_id bigint, group_code bigint, plant_registration_number string, combined_product string")
+    plants = spark.createDataFrame(
+        [("p1", "G1", "S1"), ("p1", "G2", "S2"), ("p1", "G2", None), (None, "G2", "S2")],
+        "plant_registration_number string, genus_id string, species_id string")
+    genera = spark.createDataFrame([("G1", "Rosa"), ("G2", "Tulipa")],
+                                   "genus_id string, latin_genus_name string")
+    species = spark.createDataFrame(
+        [("p1", "S1", "gallica"), ("p1", "S2", "sylvestris"), ("", "S2", "sylvestris")],
+        "plant_registration_number string, species_id string, latin_species_name string")
+    groups = spark.createDataFrame(
+        [(10600000, 1, None, None, None, "d")],
+        "group_code bigint, gpc_application bigint, genusspecies_name string, genus_name string, "
+        "brick_code_through_group_code bigint, dutch_group_description string")
+    bricks = spark.createDataFrame(
+        [(30, 1, "Rosa gallica", "GS", "b"), (20, 1, "Tulipa sylvestris", "GS", "b"),
+         (40, 2, "Tulipa sylvestris", "GS", "b"), (7, 1, "Tulipa", "G", "b")],
+        "brick_code bigint, gpc_application bigint, genus_species string, match_on_x string, "
+        "brick_description string")
+    out = classify.classify_products(products, plants, genera, species, groups, bricks).collect()
+    got = {r.product_id: (r.brick_code, r.matched_rule) for r in out}
+    assert len(out) == 3
+    # p1: smallest GS brick over its plants' labels (application 1 only).
+    assert got[1] == (20, 1)
+    # No number matches the plant without one, whose label is "Tulipa sylvestris".
+    assert got[2] == (20, 1)
+    # p2 has no plant: nothing of rules 1-4, range fallback.
+    assert got[3] == (10006502, 8)
+    only_genus = classify.single_rule(products, plants, genera, species, groups, bricks, rule=3)
+    assert sorted(tuple(r) for r in only_genus.collect()) == [(1, 7), (2, 7)]
+
+
 def test_export_escapes(spark):
     df = spark.createDataFrame([(20, "a;b", None, "c")], "code_list_id int, x string, y string, z string")
     assert export_lines(df).first().line == "a\\;b;;c"
