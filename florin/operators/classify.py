@@ -172,30 +172,38 @@ def _group_lookup(groups: DataFrame, bricks: DataFrame, rules: set[int]) -> Data
     return g
 
 
-def _plant_bricks(taxonomy: DataFrame, gs_lookup: DataFrame | None,
-                  g_lookup: DataFrame | None) -> DataFrame:
-    """Rules 1 and 3 per (registration number, application): the smallest
-    ``GS`` brick named like one of the plants' genus-species labels (``b1``)
-    and the smallest ``G`` brick named like one of their genera (``b3``).
-
-    Built from the plant registry and the brick lookups alone, one row per
-    key, so products join it without pairing them with every plant of a
-    shared registration number. Each label meets at most one brick per
-    application, and the result is aggregated partially before its shuffle.
+def _plant_keys(taxonomy: DataFrame, gs_lookup: DataFrame | None,
+               g_lookup: DataFrame | None) -> DataFrame:
+    """One row per plant registration number (``t_reg``) with, per product
+    application, the rule 1 and rule 3 bricks of its plants (``_by_app``).
+
+    Rule 1 is the smallest ``GS`` brick named like one of the plants'
+    genus-species labels, rule 3 the smallest ``G`` brick named like one of
+    their genera. Both are settled from the registry and the brick lookups
+    before products arrive: each label meets at most one brick per
+    application, the bricks are reduced per (number, application) with a
+    partial aggregate, and each number's map holds at most one entry per
+    application, a dimension of the code lists rather than of the data.
     """
     reg = F.col("plant_registration_number").alias("_reg")
-    parts = []
+    none = F.lit(None).cast("bigint")
+    parts = [taxonomy.select(reg, none.alias("_app"), none.alias("b1"), none.alias("b3"))]
     for lookup, label, out, other in ((gs_lookup, "genus_species", "b1", "b3"),
                                       (g_lookup, "latin_genus_name", "b3", "b1")):
         if lookup is None:
             continue
         labels = taxonomy.select(reg, F.col(label).alias("_name")).distinct()
         parts.append(labels.join(lookup, "_name").select(
-            "_reg", "_app", F.col("_brick").alias(out), F.lit(None).cast("bigint").alias(other)))
-    both = parts[0]
+            "_reg", F.col("_app").cast("bigint").alias("_app"),
+            F.col("_brick").alias(out), none.alias(other)))
+    rows = parts[0]
     for part in parts[1:]:
-        both = both.unionByName(part)
-    return both.groupBy("_reg", "_app").agg(F.min("b1").alias("b1"), F.min("b3").alias("b3"))
+        rows = rows.unionByName(part)
+    per_app = rows.groupBy("_reg", "_app").agg(F.min("b1").alias("b1"), F.min("b3").alias("b3"))
+    entry = F.when(F.col("_app").isNotNull(),
+                   F.struct("_app", F.struct("b1", "b3").alias("bricks")))
+    return per_app.groupBy(F.col("_reg").alias("t_reg")).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("_by_app"))
 
 
 def _attach(df: DataFrame, lookup: DataFrame, cond_pairs, out: str) -> DataFrame:
@@ -236,11 +244,10 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
         g_lookup = bounded_broadcast(_brick_lookup(bricks, "G"))
 
     if rules & PLANT_RULES:
-        taxonomy = plant_taxonomy(plants, genera, species)
-        # Existence of a plant is a join against the distinct registration
-        # numbers, so a number shared by many plants never multiplies products.
-        regs = taxonomy.select(F.col("plant_registration_number").alias("t_reg")).distinct()
-        base = base.join(regs, base["reg"] == regs["t_reg"], "left")
+        # One row per registration number: products join it once, never
+        # pairing with every plant that shares a number.
+        plant_keys = _plant_keys(plant_taxonomy(plants, genera, species), gs_lookup, g_lookup)
+        base = base.join(plant_keys, base["reg"] == plant_keys["t_reg"], "left")
         has_plant = F.col("t_reg").isNotNull()
     else:
         has_plant = F.lit(False)
@@ -250,10 +257,8 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
         base = base.join(g, base["group_code"] == g["g_code"], "left")
 
     if rules & {1, 3}:
-        plant_bricks = bounded_broadcast(_plant_bricks(taxonomy, gs_lookup, g_lookup))
-        base = (base.join(plant_bricks, (base["reg"] == plant_bricks["_reg"])
-                          & (base["g_app"] == plant_bricks["_app"]), "left")
-                .drop("_reg", "_app"))
+        found = F.when(F.col("g_app").isNotNull(), F.try_element_at("_by_app", F.col("g_app")))
+        base = base.withColumns({"b1": found.getField("b1"), "b3": found.getField("b3")})
     if 5 in rules:
         base = _attach(base, gs_lookup, [("g_app", "_app"), ("n_gs", "_name")], "b5")
     if 6 in rules:
