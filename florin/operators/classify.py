@@ -172,34 +172,39 @@ def _group_lookup(groups: DataFrame, bricks: DataFrame, rules: set[int]) -> Data
     return g
 
 
-def _plant_keys(taxonomy: DataFrame, gs_lookup: DataFrame | None,
-               g_lookup: DataFrame | None) -> DataFrame:
+def _plant_keys(taxonomy: DataFrame, bricks: DataFrame, rules: set[int]) -> DataFrame:
     """One row per plant registration number (``t_reg``) with, per product
     application, the rule 1 and rule 3 bricks of its plants (``_by_app``).
 
     Rule 1 is the smallest ``GS`` brick named like one of the plants'
     genus-species labels, rule 3 the smallest ``G`` brick named like one of
-    their genera. Both are settled from the registry and the brick lookups
-    before products arrive: each label meets at most one brick per
-    application, the bricks are reduced per (number, application) with a
-    partial aggregate, and each number's map holds at most one entry per
-    application, a dimension of the code lists rather than of the data.
+    their genera. Both are settled in one pass over the registry before
+    products arrive: every plant yields its two labels, which meet a single
+    size-checked broadcast of both brick lookups (at most one brick per
+    application and label); the bricks are reduced per (number, application)
+    with a partial aggregate, and each number's map holds at most one entry
+    per application, a dimension of the code lists rather than of the data.
     """
-    reg = F.col("plant_registration_number").alias("_reg")
-    none = F.lit(None).cast("bigint")
-    parts = [taxonomy.select(reg, none.alias("_app"), none.alias("b1"), none.alias("b3"))]
-    for lookup, label, out, other in ((gs_lookup, "genus_species", "b1", "b3"),
-                                      (g_lookup, "latin_genus_name", "b3", "b1")):
-        if lookup is None:
-            continue
-        labels = taxonomy.select(reg, F.col(label).alias("_name")).distinct()
-        parts.append(labels.join(lookup, "_name").select(
-            "_reg", F.col("_app").cast("bigint").alias("_app"),
-            F.col("_brick").alias(out), none.alias(other)))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    per_app = rows.groupBy("_reg", "_app").agg(F.min("b1").alias("b1"), F.min("b3").alias("b3"))
+    kinds = [(kind, label) for rule, kind, label in
+             ((1, "GS", "genus_species"), (3, "G", "latin_genus_name")) if rule in rules]
+    if not kinds:
+        # Only the existence of a plant is asked for.
+        return taxonomy.select(F.col("plant_registration_number").alias("t_reg")).distinct()
+    lookup = None
+    for kind, _ in kinds:
+        part = _brick_lookup(bricks, kind).select(F.lit(kind).alias("_kind"), "_app", "_name", "_brick")
+        lookup = part if lookup is None else lookup.unionByName(part)
+    lookup = bounded_broadcast(lookup)
+    labels = F.array(*[F.struct(F.lit(kind).alias("_kind"), F.col(label).alias("_name"))
+                       for kind, label in kinds])
+    rows = taxonomy.select(F.col("plant_registration_number").alias("_reg"),
+                           F.inline(labels))
+    # Plants without a matching brick stay as (number, null) rows: the number
+    # is still registered.
+    joined = rows.join(lookup, ["_kind", "_name"], "left")
+    per_app = joined.groupBy("_reg", F.col("_app").cast("bigint").alias("_app")).agg(
+        F.min(F.when(F.col("_kind") == "GS", F.col("_brick"))).alias("b1"),
+        F.min(F.when(F.col("_kind") == "G", F.col("_brick"))).alias("b3"))
     entry = F.when(F.col("_app").isNotNull(),
                    F.struct("_app", F.struct("b1", "b3").alias("bricks")))
     return per_app.groupBy(F.col("_reg").alias("t_reg")).agg(
@@ -246,7 +251,7 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
     if rules & PLANT_RULES:
         # One row per registration number: products join it once, never
         # pairing with every plant that shares a number.
-        plant_keys = _plant_keys(plant_taxonomy(plants, genera, species), gs_lookup, g_lookup)
+        plant_keys = _plant_keys(plant_taxonomy(plants, genera, species), bricks, rules)
         base = base.join(plant_keys, base["reg"] == plant_keys["t_reg"], "left")
         has_plant = F.col("t_reg").isNotNull()
     else:
