@@ -242,11 +242,9 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
         genus.alias("n_genus"), genus_species.alias("n_gs"),
     )
 
-    gs_lookup = g_lookup = None
-    if rules & {1, 5}:
+    gs_lookup = None
+    if 5 in rules:
         gs_lookup = bounded_broadcast(_brick_lookup(bricks, "GS"))
-    if 3 in rules:
-        g_lookup = bounded_broadcast(_brick_lookup(bricks, "G"))
 
     if rules & PLANT_RULES:
         # One row per registration number: products join it once, never
