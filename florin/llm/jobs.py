@@ -5,13 +5,52 @@ Each function reads whole tables and returns the whole result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from florin.llm import decontamination, simhash
+from florin.llm import boosting, decontamination, languages, main_text, rules, simhash, toxicity
+from florin.llm.storage import written
 from florin.tables import read_table
 
 
+def share_of_ids(parts: int, part: int) -> Column:
+    """True for a fixed part of all document ids, chosen by their checksum; never for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned without a fifth of the labels, and its toxic spans."""
+    docs, held_out = read_table(spark, root, "documents").select("doc_id", "text"), share_of_ids(5, 0)
+    field = toxicity.fit_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = toxicity.add_toxicity(docs, field)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality, learned without a third of the labels."""
+    docs, held_out = read_table(spark, root, "documents").select("doc_id", "text"), share_of_ids(3, 1)
+    model = boosting.fit_quality(docs, read_table(spark, root, "labels").where(~held_out))
+    return boosting.add_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each saved page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.add_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The language of each document, learned without a third of them."""
+    docs, held_out = read_table(spark, root, "documents").select("doc_id", "lang", "text"), share_of_ids(3, 1)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = languages.fit_languages(docs.where(~held_out), path)
+    return languages.add_language(docs.drop("lang"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold ten consecutive words of a benchmark item, and how many words of them."""
     found = decontamination.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
@@ -24,3 +63,12 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """The SimHash fingerprint of each document, and the smallest document id among its near-duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts for each document, a fixed base rule on them, and the verdict of learned rules."""
+    counted = written(rules.text_statistics(read_table(spark, root, "documents").select("doc_id", "text")), "text-statistics")
+    learned = rules.learn_rules(counted, read_table(spark, root, "labels"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          failed.alias("base_failed"), (~failed & learned.keeps()).alias("kept"), learned.verdict().alias("rule"))

@@ -86,12 +86,36 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _running_sums(words: Words) -> np.ndarray:
+    sums = np.zeros(len(words.data) + 1, np.uint64)
+    np.cumsum(_BYTE_KEYS[words.data] * _power_tables(len(words.data))[0][:len(words.data)], out=sums[1:])
+    return sums
+
+
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash for each word: a polynomial of its bytes, from running sums."""
-    up, down = _power_tables(len(words.data))
-    sums = np.zeros(len(words.data) + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[words.data] * up[:len(words.data)], out=sums[1:])
-    return mixed((sums[words.ends] - sums[words.begins]) * down[words.begins])
+    return prefix_hashes(words)
+
+
+class SpanHashes:
+    """Hashes of any stretches of bytes of a batch; a word's stretch has the word's hash."""
+
+    def __init__(self, words: Words):
+        self._sums, self._down = _running_sums(words), _power_tables(len(words.data))[1]
+
+    def __call__(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[ends] - self._sums[begins]) * self._down[begins])
+
+
+def prefix_hashes(words: Words, *lengths: int) -> np.ndarray:
+    """Hashes of the words, or a column of hashes of their first bytes for each length (0 for shorter words)."""
+    sums, down = _running_sums(words), _power_tables(len(words.data))[1][words.begins]
+    before = sums[words.begins]
+    if not lengths:
+        return mixed((sums[words.ends] - before) * down)
+    long_enough = [words.ends - words.begins >= n for n in lengths]
+    return np.column_stack([np.where(fits, mixed((sums[np.minimum(words.begins + n, words.ends)] - before) * down), 0)
+                            for n, fits in zip(lengths, long_enough)])
 
 
 def slices(batches: Iterator[pa.RecordBatch], text_column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
