@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from florin.llm import boosting, decontamination, languages, main_text, rules, simhash, toxicity
+from florin.llm import boosting, decontamination, languages, main_text, packing, rules, simhash, toxicity
 from florin.llm.storage import written
+from florin.llm.tokens import read_tokenizer
 from florin.tables import read_table
 
 
@@ -72,3 +73,9 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           failed.alias("base_failed"), (~failed & learned.keeps()).alias("kept"), learned.verdict().alias("rule"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in sequences of 4096 tokens; token 1 ends a document."""
+    encoder = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack(read_table(spark, root, "documents"), encoder, end_id=1)

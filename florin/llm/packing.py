@@ -82,7 +82,7 @@ def dearest_filling(prices: np.ndarray, lengths: np.ndarray, size: int) -> dict[
     return out
 
 
-def solve_configurations(histogram: dict[int, int], size: int, rounds: int = 100, step: float = 0.5, eagerness: float = 1.0) -> list[Filling]:
+def solve_configurations(histogram: dict[int, int], size: int, rounds: int = 100, step: float = 0.5, eagerness: float = 5.0) -> list[Filling]:
     """Fractional fillings by multiplicative weights, rounded down so that no length is used up twice."""
     lengths = np.array(sorted(histogram))
     if not len(lengths):
