@@ -165,38 +165,57 @@ def _fit_score(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _places(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+    """Words and stems (of those known), once for each word that stands before them, and how many places there are.
+
+    A word after the same word counts once, so that copies of a text add nothing.
+    """
+    keys, places, n = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], 0
+    for part in slices(iter([pa.record_batch({"text": texts})]), "text"):
+        own = token_keys(split_words(part.column("text"), NON_ALPHANUMERIC))
+        place = own * np.uint64(31) + np.concatenate(([np.uint64(0)], own[:-1, 0]))[:len(own), None]
+        chosen = own != 0
+        n += int(chosen.sum())
+        if known is not None:
+            chosen = np.isin(own, known)
+        place, at = np.unique(place[chosen], return_index=True)
+        places.append(place)
+        keys.append(own[chosen][at])
+    _, at = np.unique(np.concatenate(places), return_index=True)
+    return *np.unique(np.concatenate(keys)[at], return_counts=True), max(1, n)
+
+
 def fit_field(texts: pa.Array, labels: np.ndarray) -> Field:
     """Train on texts that are labelled toxic (1) or clean (0)."""
-    words = split_words(texts, NON_ALPHANUMERIC)
-    toxic_text = labels[words.text_of()] == 1
-    keys = token_keys(words)
-    # a word after the same word before it counts once, so that copies of a text add nothing
-    places = keys * np.uint64(31) + np.concatenate(([np.uint64(0)], keys[:-1, 0]))[:, None]
-    seen, counts = [], []
-    for own in (toxic_text, ~toxic_text):
-        _, at = np.unique(places[own], return_index=True)
-        values, n = np.unique(keys[own].ravel()[at], return_counts=True)
-        seen.append(values)
-        counts.append(n)
-    n_toxic, n_clean = (max(1, int(c.sum())) for c in counts)
-    known = seen[0][(counts[0] >= PLACES) & (seen[0] != 0)]
-    ties = (np.log((_looked_up(known, seen[0], counts[0]) + 0.5) / n_toxic)
-            - np.log((_looked_up(known, seen[1], counts[1]) + 0.5) / n_clean))
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    known, in_toxic, n_toxic = _places(texts.filter(pa.array(labels == 1)))
+    known, in_toxic = known[in_toxic >= PLACES], in_toxic[in_toxic >= PLACES]
+    seen, counts, n_clean = _places(texts.filter(pa.array(labels != 1)), known)
+    ties = np.log((in_toxic + 0.5) / n_toxic) - np.log((_looked_up(known, seen, counts) + 0.5) / n_clean)
     known, ties = known[ties > TIES[0]], ties[ties > TIES[0]]
-    tie = _looked_up(keys, known, ties).max(axis=1, initial=0)
-    kind, toxic = np.searchsorted(TIES, tie), (toxic_text & (tie >= TOXIC_TIE)).astype(np.int64)
+    kinds, ends, toxic_marks = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+    at = 0
+    for part in slices(iter([pa.record_batch({"text": texts, "label": labels})]), "text"):
+        own = split_words(part.column("text"), NON_ALPHANUMERIC)
+        tie = _looked_up(token_keys(own), known, ties).max(axis=1, initial=0)
+        kinds.append(np.searchsorted(TIES, tie))
+        toxic_marks.append(((part.column("label").to_numpy()[own.text_of()] == 1) & (tie >= TOXIC_TIE)).astype(np.int64))
+        ends.append(own.first[1:] + at)
+        at += len(tie)
+    kind, first, toxic = np.concatenate(kinds), np.concatenate(ends), np.concatenate(toxic_marks)
     # the chain is trained on pieces that hold a toxic token, and as many others
-    bounds = np.unique(np.concatenate([words.first, np.arange(0, len(kind), _PIECE)]))
+    bounds = np.unique(np.concatenate([first, np.arange(0, len(kind), _PIECE)]))
     with_toxic = np.add.reduceat(toxic, bounds[:-1]) > 0 if len(kind) else np.zeros(0, bool)
     others = np.flatnonzero(~with_toxic)
     chosen = np.sort(np.concatenate([np.flatnonzero(with_toxic), others[::max(1, len(others) // max(1000, with_toxic.sum()))]]))
     sizes = np.diff(bounds)[chosen]
     rows = np.repeat(bounds[:-1][chosen] - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(sizes.sum()) \
         if len(chosen) else np.zeros(0, np.int64)
-    first = np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
-    weights, steps = _fit_chain(kind[rows], first, toxic[rows])
-    chance = marginals(*messages(_emissions(kind, words.first, weights), words.first, steps))
-    return Field(known, ties, weights, steps, _fit_score(_summaries(chance, words.first), labels))
+    piece_bounds = np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
+    weights, steps = _fit_chain(kind[rows], piece_bounds, toxic[rows])
+    chance = marginals(*messages(_emissions(kind, first, weights), first, steps))
+    return Field(known, ties, weights, steps, _fit_score(_summaries(chance, first), labels))
 
 
 def scored(texts: pa.Array, field: Field) -> tuple[np.ndarray, list[list[dict]]]:
