@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from florin.llm import boosting, decontamination, languages, main_text, packing, rules, simhash, toxicity
+from florin.llm import backoff, boosting, decontamination, languages, main_text, packing, rules, simhash, toxicity
 from florin.llm.storage import written
 from florin.llm.tokens import read_tokenizer
 from florin.tables import read_table
@@ -79,3 +79,10 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Where each piece of each document stands in sequences of 4096 tokens; token 1 ends a document."""
     encoder = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packing.pack(read_table(spark, root, "documents"), encoder, end_id=1)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a backoff model of nine tenths of the documents finds each document."""
+    held_out = share_of_ids(10, 0)
+    scored = backoff.score_texts(read_table(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from florin.session import new_work_dir
 
 
-def written(df: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
+def written(df: DataFrame, purpose: str, rows_per_file: int = 0, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """The same rows read back from Parquet, so that later steps never repeat the work.
 
     A lost executor costs nothing: the files lie in ``spark.checkpoint.dir``.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

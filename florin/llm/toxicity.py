@@ -27,7 +27,7 @@ from florin.llm.sampling import labelled_texts
 from florin.llm.words import NON_ALPHANUMERIC, Words, prefix_hashes, slices, split_words, word_hashes
 
 #: Labelled documents that a model is fitted on, at most about so many, and the longest of them in characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 10_000, 30_000
+SAMPLE_ROWS, SAMPLE_CHARS = 5_000, 20_000
 STEMS = (3, 4, 5, 6, 7)
 #: Upper bounds of the classes that a token's tie to toxic texts (a log ratio) falls in.
 TIES = np.array([1.5, 2.5, 3.5, 4.5, 5.5])
@@ -194,13 +194,13 @@ def fit_field(texts: pa.Array, labels: np.ndarray) -> Field:
     seen, counts, n_clean = _places(texts.filter(pa.array(labels != 1)), known)
     ties = np.log((in_toxic + 0.5) / n_toxic) - np.log((_looked_up(known, seen, counts) + 0.5) / n_clean)
     known, ties = known[ties > TIES[0]], ties[ties > TIES[0]]
-    kinds, ends, toxic_marks = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+    kinds, ends, toxic_marks = [np.zeros(0, np.int8)], [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
     at = 0
     for part in slices(iter([pa.record_batch({"text": texts, "label": labels})]), "text"):
         own = split_words(part.column("text"), NON_ALPHANUMERIC)
         tie = _looked_up(token_keys(own), known, ties).max(axis=1, initial=0)
-        kinds.append(np.searchsorted(TIES, tie))
-        toxic_marks.append(((part.column("label").to_numpy()[own.text_of()] == 1) & (tie >= TOXIC_TIE)).astype(np.int64))
+        kinds.append(np.searchsorted(TIES, tie).astype(np.int8))
+        toxic_marks.append(((part.column("label").to_numpy()[own.text_of()] == 1) & (tie >= TOXIC_TIE)).astype(np.int32))
         ends.append(own.first[1:] + at)
         at += len(tie)
     kind, first, toxic = np.concatenate(kinds), np.concatenate(ends), np.concatenate(toxic_marks)
