@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from florin.llm import backoff, boosting, decontamination, languages, main_text, packing, rules, simhash, toxicity
+from florin.llm import backoff, boosting, decontamination, languages, main_text, packing, rules, simhash, token_files, toxicity
 from florin.llm.storage import written
 from florin.llm.tokens import read_tokenizer
 from florin.tables import read_table
@@ -86,3 +86,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = share_of_ids(10, 0)
     scored = backoff.score_texts(read_table(spark, root, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def stored_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, number and checksum of each document's token ids, as read back from the files written for them."""
+    encoder = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    files = token_files.write_tokens(read_table(spark, root, "documents"), encoder, end_id=0)
+    return token_files.read_tokens(files).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))

@@ -8,7 +8,7 @@ from itertools import chain
 #: Unicode's white space. No token of the supported tokenizers spans the start of a run of it.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_MOST_KEPT = 300_000
+_MOST_KEPT = 150_000
 
 
 class TokenEncoder:
@@ -38,8 +38,8 @@ class TokenEncoder:
         if len(known) + len(new) > _MOST_KEPT:
             known.clear()
             new = list(set(chain.from_iterable(pieces)))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+        for at in range(0, len(new), 2_000):
+            part = new[at:at + 2_000]
             for piece, encoding in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 known[piece] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
         return [b"".join([known[p] for p in own]) for own in pieces]

@@ -118,7 +118,7 @@ def prefix_hashes(words: Words, *lengths: int) -> np.ndarray:
                             for n, fits in zip(lengths, long_enough)])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text_column: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``most_bytes`` of text; a longer text is a piece of its own."""
     for batch in batches:
         if not batch.num_rows:
