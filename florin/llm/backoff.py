@@ -38,9 +38,7 @@ SMOOTHING = 0.1
 SMALL = 5
 #: A word with this share of the tokens of a slice may be frequent; at most 1 / FREQUENT words are.
 FREQUENT = 0.001
-SLICE_BYTES, BUCKET_TOKENS = 1 << 22, 2_000_000
-#: Sums kept for each document: known tokens, their base score, terms of the model that are final, small counts, unseen pairs.
-_SUMS = 3 + SMALL + 1
+SLICE_BYTES, BUCKET_TOKENS = 1 << 21, 1_500_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,7 +87,8 @@ def _frequent_words(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int, int]:
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, list[dict]]]:
     """Rows with equal keys, which follow each other."""
-    for value, same in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row[key]):
+    rows = ({k: batch.column(k)[n].as_py() for k in batch.schema.names} for batch in batches for n in range(batch.num_rows))
+    for value, same in groupby(rows, lambda row: row[key]):
         yield value, list(same)
 
 
@@ -144,31 +143,42 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, counts
         if bucket < 0:
             yield _batch(_FOUND, [(r["part"], r["a"], r["b"], b"", "ids") for r in rows])
             continue
+        parts = [r["part"] for r in rows]
         docs = [np.frombuffer(r["a"], np.uint32) for r in rows]
         bounds = np.concatenate(([0], np.cumsum([int(d.max() >> 1) + 1 for d in docs])))
-        doc = np.concatenate([(d >> 1) + begin for d, begin in zip(docs, bounds)])
         before, token = (np.concatenate([np.frombuffer(r[k], np.uint64) for r in rows]) for k in "bc")
-        order = np.lexsort((before, token))
-        doc, before, token, train = doc[order], before[order], token[order], (np.concatenate(docs) & 1)[order]
+        order = np.lexsort((before, token)).astype(np.uint32)
+        before, token = before[order], token[order]
+        doc = np.concatenate([(d >> 1) + np.uint32(begin) for d, begin in zip(docs, bounds)])[order].astype(np.int32)
+        train = (np.concatenate(docs) & 1)[order].astype(np.uint8)
+        del rows, docs, order
         new_word = np.concatenate(([True], token[1:] != token[:-1]))
         new_pair = new_word | np.concatenate(([True], before[1:] != before[:-1]))
-        word, pair = np.cumsum(new_word) - 1, np.cumsum(new_pair) - 1
+        word, pair, token = np.cumsum(new_word, dtype=np.int32) - 1, np.cumsum(new_pair, dtype=np.int32) - 1, token[new_word]
         here, seen = np.bincount(word, train), np.bincount(pair, train)
-        of_word = _looked_up(frequent, counts, token[new_word], here)
-        count, twice = of_word[word], seen[pair]
-        own = np.log10(count + SMOOTHING)
-        final = np.where(token == END, 0, -np.log10(count + 1)) + np.where(twice > SMALL, np.log10(np.maximum(twice, 1)), 0) + np.where(twice == 0, own, 0)
-        sums = np.stack([np.bincount(doc, x, bounds[-1]) for x in (count > 0, own, final, *(twice == r for r in range(1, SMALL + 1)), twice == 0)])
-        out = [(r["part"], sums[:, a:b].copy(), b"", b"", "sums") for r, a, b in zip(rows, bounds, bounds[1:])]
+        count = _looked_up(frequent, counts, token, here)
+        # what a word or pair adds to the sums of its documents
+        own, as_context = np.log10(count + SMOOTHING), np.where(token == END, 0, -np.log10(count + 1))
+        large, kind = np.log10(np.maximum(seen, SMALL)) * (seen > SMALL), np.minimum(seen, SMALL + 1).astype(np.uint8)
+        unseen = kind[pair] == 0
+        present = np.flatnonzero(np.bincount(doc, minlength=bounds[-1]))
+        base = np.bincount(doc, own[word], bounds[-1])[present]
+        final = (np.bincount(doc, as_context[word], bounds[-1]) + np.bincount(doc, large[pair], bounds[-1])
+                 + np.bincount(doc[unseen], own[word[unseen]], bounds[-1]))[present]
+        numbers = [np.bincount(doc[(count > 0)[word]], minlength=bounds[-1])[present]]
+        numbers += [np.bincount(doc[kind[pair] == r], minlength=bounds[-1])[present] for r in (*range(1, SMALL + 1), 0)]
+        numbers, logs, ends = np.stack(numbers).astype(np.uint32), np.stack([base, final]), np.searchsorted(present, bounds)
+        out = [(part, (present[a:b] - begin).astype(np.uint32), numbers[:, a:b].copy(), logs[:, a:b].copy(), "sums")
+               for part, begin, a, b in zip(parts, bounds, ends, ends[1:])]
         at = np.flatnonzero(new_pair)[seen > 0]
-        small = np.minimum(seen[seen > 0], SMALL + 1).astype(np.uint8)
-        out.append((str(bucket), before[at], small, count[at].astype(np.float32), "pairs"))
-        new = np.flatnonzero(twice == 0)
+        small = kind[seen > 0]
+        out.append((str(bucket), before[at], small, count[word[at]].astype(np.float32), "pairs"))
+        new = np.flatnonzero(unseen)
         new = new[np.argsort(doc[new], kind="stable")]
         ends = np.searchsorted(doc[new], bounds)
-        out += [(r["part"], (doc[new[a:b]] - begin).astype(np.uint32), before[new[a:b]], b"", "unseen")
-                for r, begin, a, b in zip(rows, bounds, ends, ends[1:]) if b > a]
-        different = int(((here > 0) & ~np.isin(token[new_word], frequent)).sum())
+        out += [(part, (doc[new[a:b]] - begin).astype(np.uint32), before[new[a:b]], b"", "unseen")
+                for part, begin, a, b in zip(parts, bounds, ends, ends[1:]) if b > a]
+        different = int(((here > 0) & ~np.isin(token, frequent)).sum())
         out.append(("", np.append(np.bincount(small, minlength=SMALL + 2)[1:], different), b"", b"", "totals"))
         yield _batch(_FOUND, out)
 
@@ -251,17 +261,21 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
         for _, same in _groups(batches, "part"):
             own = next(r for r in same if r["kind"] == "ids")
             ids, n_tokens = pa.ipc.open_stream(own["a"]).read_all().column("id").combine_chunks(), np.frombuffer(own["b"], np.int64)
-            sums, weight = np.zeros((_SUMS, len(ids))), np.zeros(len(ids))
+            numbers, logs, weight = np.zeros((SMALL + 2, len(ids))), np.zeros((2, len(ids))), np.zeros(len(ids))
             for r in same:
+                if r["kind"] == "ids":
+                    continue
+                at = np.frombuffer(r["a"], np.uint32)
                 if r["kind"] == "sums":
-                    part = np.frombuffer(r["a"], float).reshape(_SUMS, -1)
-                    sums[:, :part.shape[1]] += part
-                elif r["kind"] == "weights":
-                    weight[np.frombuffer(r["a"], np.uint32)] += np.frombuffer(r["b"], float)
-            known, base, final, *of_small, unseen = sums
-            score = final + small @ np.array(of_small) + weight - unseen * np.log10(total) - np.log10(texts + 1)
+                    numbers[:, at] += np.frombuffer(r["b"], np.uint32).reshape(-1, len(at))
+                    logs[:, at] += np.frombuffer(r["c"], float).reshape(-1, len(at))
+                else:
+                    weight[at] += np.frombuffer(r["b"], float)
+            known, of_small, unseen = numbers[0], numbers[1:-1], numbers[-1]
+            base, final = logs
+            score = final + small @ of_small + weight - unseen * np.log10(total) - np.log10(texts + 1)
             yield pa.RecordBatch.from_arrays(
-                [ids.cast(id_type), pa.array(n_tokens), pa.array(known.round().astype(np.int64)), pa.array(np.full(len(ids), tokens)),
+                [ids.cast(id_type), pa.array(n_tokens), pa.array(known.astype(np.int64)), pa.array(np.full(len(ids), tokens)),
                  pa.array(base - n_tokens * np.log10(total)), pa.array(score)], schema.names)
 
     return _gathered(parts, "part").mapInArrow(finish, schema)

@@ -229,5 +229,5 @@ def read_tokens(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
     earlier = F.sum("size").over(Window.orderBy("part", "chunk").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select("part", "chunk", size.alias("size")).select("part", "chunk", F.coalesce(earlier, F.lit(0)).alias("before"))
-    return files.mapInArrow(read, schema).join(F.broadcast(starts), ["part", "chunk"]).select(
+    return files.mapInArrow(read, schema).join(starts, ["part", "chunk"]).select(
         F.col("id").alias(id_column), (F.col("before") + F.col("within")).alias("start"), "n_tokens", "tokens")
