@@ -109,3 +109,9 @@ def test_split_operator_blocks(spark, block, expected):
 def test_decimal_seconds_are_exact(spark):
     df = spark.createDataFrame([("0:00:01.5", "text")], "d string, t string")
     assert df.select(duration_seconds("d", "t")).first()[0] == Decimal("1.500000")
+
+
+def test_overlong_numbers_are_no_durations(spark):
+    cells = [("9" * 40 + "h", "text"), ("9" * 33 + ":00:00", "time"), ("9" * 40 + " days 01:00:00", "timedelta")]
+    df = spark.createDataFrame(cells, "d string, t string")
+    assert [r[0] for r in df.select(duration_seconds("d", "t")).collect()] == [None] * 3
