@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florin.operators import classify as C
-from florin.session import new_work_dir
-from florin.sinks.tables import store_and_reload
-from florin.tables import read_tables
+from florin.session import stored_dir
+from florin.sinks.tables import replace_table, store_and_reload
+from florin.sources.registry_files import read_registry_table
+from florin.tables import read_table, read_tables
 
 CLASSIFY_INPUTS = ("products", "plants", "genera", "species", "product_groups", "bricks")
 
@@ -31,11 +32,43 @@ def classified_products(spark: SparkSession, root: str) -> DataFrame:
 def classify_products(spark: SparkSession, root: str) -> DataFrame:
     """Classify every product and store the product table with its brick
     codes as a full refresh; returns the stored table."""
-    out = new_work_dir(spark, "classified-products")
+    out = stored_dir(spark, root, "classified-products")
     stored = store_and_reload(classified_products(spark, root), out)
     return stored.select("product_id", "brick_code", "matched_rule")
 
 
+PRODUCT_COLUMNS = ("product_id", "group_code", "plant_registration_number", "combined_product")
+#: Kinds of delivered registry files, the tables they hold, and the columns taken from them.
+MAPPING_FILES = {
+    "plants": ("Gewas", ("plant_registration_number", "genus_id", "species_id")),
+    "genera": ("Geslacht", ("genus_id", "latin_genus_name")),
+    "species": ("Soort", ("plant_registration_number", "species_id", "latin_species_name")),
+    "product_groups": ("Groups", ("group_code", "gpc_application", "genusspecies_name", "genus_name",
+                                  "brick_code_through_group_code", "dutch_group_description")),
+    "bricks": ("Bricks", ("brick_code", "gpc_application", "genus_species", "match_on_x", "brick_description")),
+}
+
+
+def classify_landed_products(spark: SparkSession, root: str) -> DataFrame:
+    """Load the registry's delivered text files and classify every delivered product.
+
+    Stores the mapping tables, the trade-name taxonomy, the product lines without
+    a product number, and the product table with its bricks; returns the last.
+    A product delivered with differing values is classified once for each.
+    """
+    files, out = read_table(spark, root, "registry_files"), stored_dir(spark, root, "landed-registry")
+    tables = {name: store_and_reload(read_registry_table(files, kind, columns).select(*columns), f"{out}/{name}")
+              for name, (kind, columns) in MAPPING_FILES.items()}
+    lines = store_and_reload(read_registry_table(files, "Product", PRODUCT_COLUMNS), f"{out}/product-lines")
+    replace_table(lines.filter(F.col("product_id").isNull()), f"{out}/rejected-product-lines")
+    products = lines.filter(F.col("product_id").isNotNull()).select(*PRODUCT_COLUMNS)
+    replace_table(C.name_taxonomy(products, tables["product_groups"]), f"{out}/name-taxonomy")
+    # All values of a product together are its key here.
+    keyed = products.withColumn("product_id", F.struct(*PRODUCT_COLUMNS))
+    bricks = C.classify_products(keyed, *(tables[name] for name in CLASSIFY_INPUTS[1:]))
+    return store_and_reload(bricks.select("product_id.*", "brick_code", "matched_rule"), f"{out}/products")
+
+
 def plant_taxonomy(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, ("plants", "genera", "species"))
     return C.plant_taxonomy(t["plants"], t["genera"], t["species"])

@@ -9,7 +9,7 @@ from florin import presets as P
 from florin.functions.durations import seconds_to_hours
 from florin.operators import metrics as Mx
 from florin.operators import timesheets as T
-from florin.session import new_work_dir
+from florin.session import stored_dir
 from florin.sinks.tables import replace_table, store_and_reload
 from florin.tables import read_table
 
@@ -111,7 +111,7 @@ def timesheet_status(spark: SparkSession, root: str) -> DataFrame:
     The entries are read once: one grouping-sets aggregation gives the
     person, task and overall sums, stored as a small table from which the
     three outputs are derived."""
-    out = new_work_dir(spark, "timesheet-status")
+    out = stored_dir(spark, root, "timesheet-status")
     measures = store_and_reload(T.report_measures(_entries(spark, root)), f"{out}/measures")
     (T.person_hours_of(measures).write.mode("overwrite").partitionBy("category")
      .parquet(f"{out}/per_person"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from florin import presets as P
 from florin.operators import register
 from florin.plans import feeds
-from florin.session import new_work_dir, shared_dir
+from florin.session import shared_dir, stored_dir
 from florin.sinks.tables import replace_table, store_and_reload
 from florin.sources.deliveries import discover_files as _discover, select_daily_drop as _drop
-from florin.tables import read_table
+from florin.tables import path_exists, read_table
 
 COMPANY_OUT = ["source_file", "row_idx", "GLN_company_address_code", "company_name",
                "Sector_code", "FH_registration_nr", "expiry_date"]
@@ -26,7 +26,7 @@ def _mutations(spark: SparkSession, root: str) -> DataFrame:
 def clean_companies(spark: SparkSession, root: str) -> DataFrame:
     """Clean company rows, deliver them (all 26 columns per file) with their
     violations and input checks stored beside them; returns the cleaned rows."""
-    out = new_work_dir(spark, "company-delivery")
+    out = stored_dir(spark, root, "company-delivery")
     # The de-duplicated input feeds six outputs: shuffle it once and keep it.
     rows = store_and_reload(feeds.company_rows(_mutations(spark, root)), f"{out}/input")
     cleaned = feeds.clean_companies(rows)
@@ -63,7 +63,7 @@ def find_duplicate_registrations(spark: SparkSession, root: str) -> DataFrame:
 def clean_locations(spark: SparkSession, root: str) -> DataFrame:
     """Clean location rows; deliver active and ended rows as separate files per
     batch with the violations beside them; returns the cleaned rows."""
-    out = new_work_dir(spark, "location-delivery")
+    out = stored_dir(spark, root, "location-delivery")
     cleaned = feeds.clean_locations(feeds.location_rows(_mutations(spark, root)))
     stored = store_and_reload(cleaned.select("source_file", "row_idx", *P.FEED_COLUMNS, "status"),
                               f"{out}/rows", partition_by=["status"])
@@ -78,12 +78,10 @@ def location_feed_violations(spark: SparkSession, root: str) -> DataFrame:
 def deliver_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the deliveries partitioned by feed and status, at most 65,535 rows
     per file, and report rows and the least number of files per delivery."""
-    delivered = feeds.deliveries(_mutations(spark, root))
-    out = new_work_dir(spark, "feed-deliveries")
-    feeds.write_deliveries(delivered, out)
-    stored = (spark.read.schema(delivered.schema).option("header", True).option("sep", ";")
-              .csv(out))
-    return feeds.delivery_counts(stored)
+    out = stored_dir(spark, root, "feed-deliveries")
+    delivered = store_and_reload(feeds.deliveries(_mutations(spark, root)), f"{out}/rows")
+    feeds.write_deliveries(delivered, f"{out}/files")
+    return feeds.delivery_counts(delivered)
 
 
 def select_daily_drop(spark: SparkSession, root: str) -> DataFrame:
@@ -103,9 +101,12 @@ def upsert_gln_register(spark: SparkSession, root: str) -> DataFrame:
     """Fold all company and location deliveries into a stored register state;
     rows without a valid 13-digit GLN are quarantined beside it."""
     keyed, quarantined = register.mutations_by_gln(_register_input(_mutations(spark, root)))
-    out = new_work_dir(spark, "gln-register")
+    out = stored_dir(spark, root, "gln-register")
     replace_table(quarantined, f"{out}/quarantine")
-    state = store_and_reload(register.merge_state(None, keyed), f"{out}/state")
+    # The merged state is safe in the checkpoint folder before it replaces the stored one.
+    earlier = spark.read.parquet(f"{out}/state") if path_exists(spark, f"{out}/state/_SUCCESS") else None
+    merged = register.merge_state(earlier, keyed).checkpoint()
+    state = store_and_reload(merged, f"{out}/state")
     return register.register_view(state).select(
         "gln", "source_file", "row_idx", "company_name", "change_date_time")
 

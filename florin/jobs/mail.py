@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from florin import presets as P
 from florin.plans import feeds
 from florin.plans import mail_feeds as M
-from florin.session import new_work_dir
+from florin.session import stored_dir
 from florin.sinks.tables import replace_table, store_and_reload
 from florin.sources import feeds as feed_sources
 from florin.sources import mail
@@ -30,7 +30,7 @@ def select_feed_messages(spark: SparkSession, root: str) -> DataFrame:
 def extract_feed_attachments(spark: SparkSession, root: str) -> DataFrame:
     """Decoded feed attachments; undecodable ones are quarantined with message id and name."""
     atts = M.feed_attachments(_messages(spark, root))
-    out = new_work_dir(spark, "feed-attachments")
+    out = stored_dir(spark, root, "feed-attachments")
     stored = store_and_reload(atts, f"{out}/attachments")
     replace_table(stored.filter(~F.col("ok")).select("message_id", "pos", "name"),
                   f"{out}/quarantine")
@@ -40,7 +40,7 @@ def extract_feed_attachments(spark: SparkSession, root: str) -> DataFrame:
 def read_two_header_feed(spark: SparkSession, root: str) -> DataFrame:
     """Cells of the parsed veiling files; rejected files go to a rejects table."""
     msgs = _messages(spark, root)
-    out = new_work_dir(spark, "veiling-parse")
+    out = stored_dir(spark, root, "veiling-parse")
     replace_table(M.veiling_rejects(msgs), f"{out}/rejects")
     return feed_sources.two_header_cells(M.parsed_veiling(msgs))
 
@@ -61,7 +61,7 @@ def clean_gln_mutations(spark: SparkSession, root: str) -> DataFrame:
     """Clean every veiling file; write a dated ';' snapshot per batch (each part
     at most 65,535 rows), the removed ids and the violations; return kept rows."""
     batches = _veiling_batches(spark, root)
-    out = new_work_dir(spark, "veiling-clean")
+    out = stored_dir(spark, root, "veiling-clean")
     stored = store_and_reload(batches, f"{out}/batches")
     (M.veiling_wide(stored).write.mode("overwrite").partitionBy("message_id")
      .option("maxRecordsPerFile", P.MAX_ROWS_PER_FILE)
@@ -82,14 +82,14 @@ def gln_mutation_violations(spark: SparkSession, root: str) -> DataFrame:
 def drop_empty_attachment_rows(spark: SparkSession, root: str) -> DataFrame:
     """Non-empty cells of the bulb CSV files; unreadable or non-csv files go to rejects."""
     msgs = _messages(spark, root)
-    out = new_work_dir(spark, "bulb-parse")
+    out = stored_dir(spark, root, "bulb-parse")
     replace_table(M.bulb_rejects(msgs), f"{out}/rejects")
     return M.bulb_cells(msgs)
 
 
 def merge_bulb_mutations(spark: SparkSession, root: str) -> DataFrame:
     """Merged bulb table, written in its fixed 22-column order."""
-    out = new_work_dir(spark, "bulb-merged")
+    out = stored_dir(spark, root, "bulb-merged")
     # The parsed cells feed several branches; storing them once keeps the
     # Python parse to a single pass and cuts the lineage.
     cells = store_and_reload(M.bulb_cells(_messages(spark, root)), f"{out}/cells")
@@ -105,7 +105,7 @@ def violation_summary(spark: SparkSession, root: str) -> DataFrame:
     mutations = read_table(spark, root, "gln_mutations")
     c_rows = feeds.clean_companies(feeds.company_rows(mutations))
     l_rows = feeds.clean_locations(feeds.location_rows(mutations))
-    work = new_work_dir(spark, "violation-summary")
+    work = stored_dir(spark, root, "violation-summary")
     batches = store_and_reload(_veiling_batches(spark, root), f"{work}/veiling")
     counts = (
         feeds.company_violations(c_rows).select(F.lit("company").alias("feed"), F.lit(0).alias("r"))

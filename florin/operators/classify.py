@@ -28,8 +28,9 @@ arrive, and the existence test of rules 2 and 4 looks at distinct
 registration numbers; products therefore meet at most one row per key even
 when many plants share a registration number. The large shuffles are the
 product join on the registration number and the final per-product
-aggregation (partially aggregated map-side); lookups are size-checked
-broadcasts evaluated in the same codegen stage.
+aggregation (partially aggregated map-side). The mapping tables are fixed reference
+lists, so their lookups are broadcast. A blank registration number, which
+many products share, is spread over ``BLANK_PARTS`` join keys.
 """
 
 from __future__ import annotations
@@ -40,7 +41,6 @@ from pyspark.sql import functions as F
 from florin.functions.names import genus_and_species_of_words, name_words
 from florin.functions.text import null_as_empty
 from florin.operators.cleaning import cast_keys
-from florin.operators.sizing import bounded_broadcast
 
 # Fallback bricks of rule 8: below the first bound, above the second, otherwise.
 RANGE_LOW_BOUND = 10700000
@@ -50,6 +50,8 @@ RANGE_HIGH_BRICK = 10006679
 RANGE_MIDDLE_BRICK = 10006547
 
 ALL_RULES = (1, 2, 3, 4, 5, 6, 7, 8)
+# Join keys that products without a registration number are spread over.
+BLANK_PARTS = 64
 PLANT_RULES = {1, 2, 3, 4}
 GROUP_RULES = {1, 2, 3, 4, 5, 6, 7}
 
@@ -106,7 +108,7 @@ def plant_taxonomy(plants: DataFrame, genera: DataFrame, species: DataFrame) ->
         null_as_empty("genus_id").alias("genus_id"),
         null_as_empty("species_id").alias("species_id"),
     )
-    g = bounded_broadcast(genera.select(
+    g = F.broadcast(genera.select(
         null_as_empty("genus_id").alias("genus_id"),
         null_as_empty("latin_genus_name").alias("latin_genus_name"),
     ))
@@ -132,7 +134,7 @@ def name_taxonomy(products: DataFrame, groups: DataFrame) -> DataFrame:
     whose genus-species name equals it (one row per match, or one with a null
     application when none matches)."""
     names = split_product_names(products)
-    g = bounded_broadcast(
+    g = F.broadcast(
         groups.filter(F.col("genusspecies_name").isNotNull())
         .select(F.col("genusspecies_name").alias("_gsname"), "gpc_application"))
     return (
@@ -180,7 +182,7 @@ def _plant_keys(taxonomy: DataFrame, bricks: DataFrame, rules: set[int]) -> Data
     genus-species labels, rule 3 the smallest ``G`` brick named like one of
     their genera. Both are settled in one pass over the registry before
     products arrive: every plant yields its two labels, which meet a single
-    size-checked broadcast of both brick lookups (at most one brick per
+    broadcast of both brick lookups (at most one brick per
     application and label); the bricks are reduced per (number, application)
     with a partial aggregate, and each number's map holds at most one entry
     per application, a dimension of the code lists rather than of the data.
@@ -194,7 +196,7 @@ def _plant_keys(taxonomy: DataFrame, bricks: DataFrame, rules: set[int]) -> Data
     for kind, _ in kinds:
         part = _brick_lookup(bricks, kind).select(F.lit(kind).alias("_kind"), "_app", "_name", "_brick")
         lookup = part if lookup is None else lookup.unionByName(part)
-    lookup = bounded_broadcast(lookup)
+    lookup = F.broadcast(lookup)
     labels = F.array(*[F.struct(F.lit(kind).alias("_kind"), F.col(label).alias("_name"))
                        for kind, label in kinds])
     rows = taxonomy.select(F.col("plant_registration_number").alias("_reg"),
@@ -244,19 +246,26 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
 
     gs_lookup = None
     if 5 in rules:
-        gs_lookup = bounded_broadcast(_brick_lookup(bricks, "GS"))
+        gs_lookup = F.broadcast(_brick_lookup(bricks, "GS"))
 
     if rules & PLANT_RULES:
         # One row per registration number: products join it once, never
         # pairing with every plant that shares a number.
         plant_keys = _plant_keys(plant_taxonomy(plants, genera, species), bricks, rules)
-        base = base.join(plant_keys, base["reg"] == plant_keys["t_reg"], "left")
+        # The second key spreads blank numbers, and makes Spark shuffle both sides
+        # for this join, which lets it split any other hot number at run time.
+        blank = F.col("reg") == ""
+        base = base.withColumn("_part", F.when(blank, F.pmod(F.hash("product_id"), F.lit(BLANK_PARTS))).otherwise(0))
+        parts = F.when(F.col("t_reg") == "", F.sequence(F.lit(0), F.lit(BLANK_PARTS - 1))).otherwise(F.array(F.lit(0)))
+        plant_keys = plant_keys.withColumn("t_part", F.explode(parts))
+        base = base.join(plant_keys, (base["reg"] == plant_keys["t_reg"])
+                         & (base["_part"] == plant_keys["t_part"]), "left")
         has_plant = F.col("t_reg").isNotNull()
     else:
         has_plant = F.lit(False)
 
     if rules & GROUP_RULES:
-        g = bounded_broadcast(_group_lookup(groups, bricks, rules))
+        g = F.broadcast(_group_lookup(groups, bricks, rules))
         base = base.join(g, base["group_code"] == g["g_code"], "left")
 
     if rules & {1, 3}:
@@ -265,9 +274,9 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
     if 5 in rules:
         base = _attach(base, gs_lookup, [("g_app", "_app"), ("n_gs", "_name")], "b5")
     if 6 in rules:
-        by_name = bounded_broadcast(_brick_lookup(bricks, "G", by_application=False))
+        by_name = F.broadcast(_brick_lookup(bricks, "G", by_application=False))
         base = _attach(base, by_name, [("n_genus", "_name")], "b6")
-        name_apps = bounded_broadcast(
+        name_apps = F.broadcast(
             groups.filter(F.col("genusspecies_name").isNotNull()
                           & F.col("gpc_application").isNotNull())
             .select(F.col("genusspecies_name").alias("_gsname"),

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from florin import presets as P
-from florin.operators.sizing import bounded_broadcast
 
 def _null_dates() -> list[Column]:
     return [F.lit(None).cast("date").alias(c) for c in ("entry_date", "expiry_date", "change_date")]
@@ -52,7 +51,7 @@ def color_code_list(snapshot_lines: DataFrame) -> DataFrame:
         field(0).alias("_type"), field(1).alias("rhs_color_it"), field(2).alias("vbn_color_name"),
         field(3).alias("entry_date"), field(4).alias("expiry_date"),
         field(5).alias("change_date_time"))
-    joined = values.join(bounded_broadcast(types), "_type", "left_semi")
+    joined = values.join(types, "_type", "left_semi")
     blanks = {c: F.lit("") for c in COLOR_COLUMNS[2:9]}
     return (joined.withColumns(blanks)
             .select(F.lit(P.COLOR_LIST).cast("int").alias("code_list_id"), *COLOR_COLUMNS)

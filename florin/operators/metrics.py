@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from florin.functions.text import strip_ws
 from florin.operators.ordering import with_running_total
-from florin.operators.sizing import bounded_broadcast
 
 
 def count_by(df: DataFrame, key: str, null_label: str, out: str = "count") -> DataFrame:
@@ -75,7 +74,7 @@ def eligible_groups(df: DataFrame, key: str, min_rows: int) -> DataFrame:
 
 def group_distribution(df: DataFrame, key: str, value: str, min_rows: int) -> DataFrame:
     """Non-null values of every eligible group, in long form."""
-    groups = bounded_broadcast(eligible_groups(df, key, min_rows))
+    groups = eligible_groups(df, key, min_rows)
     return df.filter(F.col(value).isNotNull()).join(groups, key, "left_semi")
 
 
@@ -94,7 +93,7 @@ def exact_quartiles(df: DataFrame, key: str, value: str, min_rows: int,
     distinct = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
     running = with_running_total(distinct, [F.col(key), F.col(value)], "_c", "_r")
     starts = running.groupBy(key).agg(F.min(F.col("_r") - F.col("_c")).alias("_base"))
-    ranked = (running.join(bounded_broadcast(starts), key)
+    ranked = (running.join(starts, key)
               .withColumn("_hi", F.col("_r") - F.col("_base") - 1)
               .withColumn("_lo", F.col("_hi") - F.col("_c") + 1))
     sizes = vals.groupBy(key).agg(F.count(F.lit(1)).alias("n_prices"),

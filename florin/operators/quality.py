@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from florin.functions.text import strip_ws
-from florin.operators.sizing import bounded_broadcast
 
 # Python-style full matches: \d is any Unicode decimal digit, A is ASCII letters only.
 _TYPE_PATTERNS = {"N": r"(?U)\A\d*\z", "A": r"\A[A-Za-z]*\z"}
@@ -116,7 +115,6 @@ def find_duplicates(df: DataFrame, key: str, within: str) -> DataFrame:
     """
     dup_keys = (df.groupBy(within, key).count().filter(F.col("count") > 1)
                 .select(F.col(within).alias("_w"), F.col(key).alias("_k")))
-    dup_keys = bounded_broadcast(dup_keys)
     cond = (df[within] == dup_keys["_w"]) & df[key].eqNullSafe(dup_keys["_k"])
     return df.join(dup_keys, cond, "left_semi")
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from florin.functions.text import strip_ws
 from florin.operators.cleaning import expired
-from florin.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 _GLN_OK = r"\A[0-9]{13}\z"
 
@@ -73,7 +72,7 @@ def parent_links(register: DataFrame) -> DataFrame:
     """(gln, parent): the organisation GLN when it is 13 digits, differs and is registered."""
     parent = normalise_gln("GLN_company_address_code_organisation")
     cand = register.select("gln", parent.alias("parent"))
-    known = bounded_broadcast(register.select(F.col("gln").alias("_known")))
+    known = register.select(F.col("gln").alias("_known"))
     ok = valid_gln(F.col("parent")) & (F.col("parent") != F.col("gln"))
     linked = cand.join(known, cand["parent"] == known["_known"], "left")
     return linked.select("gln", F.when(ok & F.col("_known").isNotNull(), F.col("parent"))
@@ -87,8 +86,7 @@ def _sizes(state: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["open"])
 
 
-def organisation_roots(spark: SparkSession, links: DataFrame, max_rounds: int = 64,
-                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def organisation_roots(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Root, depth and cycle flag of every GLN by pointer jumping.
 
     State per GLN: ``anc`` (the GLN reached so far), ``dist`` (steps to it) and
@@ -98,8 +96,7 @@ def organisation_roots(spark: SparkSession, links: DataFrame, max_rounds: int =
     a GLN of depth in (2^(k-1), 2^k], which round k resolves.
 
     Only unresolved GLNs take part in a round's join; resolved ones pass
-    through. The unresolved GLNs are counted every round, so once they are
-    few they are broadcast and the state is scanned rather than shuffled.
+    through.
     Every ``anc`` is a GLN of the state by construction (parents are
     registered GLNs), so the join is an inner one; each round checks that no
     GLN was lost or repeated.
@@ -111,12 +108,8 @@ def organisation_roots(spark: SparkSession, links: DataFrame, max_rounds: int =
         F.col("parent").isNull().alias("done"),
     ).checkpoint()
     total, open_count = _sizes(state)
-    for _ in range(max_rounds):
-        if open_count == 0:
-            break
+    while open_count:
         open_rows = state.filter(~F.col("done"))
-        if open_count <= max_broadcast_rows:
-            open_rows = F.broadcast(open_rows)
         nxt = state.select(F.col("gln").alias("_g"), F.col("anc").alias("_anc"),
                            F.col("dist").alias("_dist"), F.col("done").alias("_done"))
         stepped = nxt.join(open_rows, open_rows["anc"] == nxt["_g"]).select(
@@ -152,7 +145,7 @@ def distinct_per_group(rows: DataFrame, group: str, value: str, lg_k: int = 14,
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select(group)
     exact = (rows.filter(F.col(value).isNotNull())
-             .join(bounded_broadcast(small), group, "left_semi")
+             .join(small, group, "left_semi")
              .groupBy(group).agg(F.countDistinct(value).alias("_exact")))
     return (est.join(exact, group, "left")
             .select(group, "rows",

@@ -11,8 +11,6 @@ their postcode and street-number defaults before validation.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +84,7 @@ def deliveries(mutations: DataFrame) -> DataFrame:
 def write_deliveries(delivered: DataFrame, out_dir: str,
                      max_rows: int = P.MAX_ROWS_PER_FILE) -> None:
     """One folder per (feed, status), files of at most ``max_rows`` rows, 26 columns in order."""
-    (delivered.write.mode("overwrite").partitionBy("feed", "status")
+    (delivered.select("feed", "status", *P.FEED_COLUMNS).write.mode("overwrite").partitionBy("feed", "status")
      .option("maxRecordsPerFile", max_rows).option("header", True).option("sep", ";")
      .csv(out_dir))
 
@@ -96,10 +94,6 @@ def delivery_counts(delivered: DataFrame, max_rows: int = P.MAX_ROWS_PER_FILE) -
             .withColumn("files", F.ceil(F.col("rows") / F.lit(max_rows)).cast("bigint")))
 
 
-def files_needed(rows: int, max_rows: int = P.MAX_ROWS_PER_FILE) -> int:
-    return math.ceil(rows / max_rows)
-
-
 def counts_per_file(rows: DataFrame, violations: DataFrame, feed: str) -> DataFrame:
     """Per file of one feed: rows, violation rows and rows with at least one violation."""
     row_counts = rows.groupBy("source_file").agg(

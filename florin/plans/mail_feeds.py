@@ -20,7 +20,6 @@ from florin import presets as P
 from florin.functions.identifiers import with_repaired_ids
 from florin.functions.text import has_text, is_empty
 from florin.operators import cleaning, quality
-from florin.operators.sizing import bounded_broadcast
 from florin.sources import feeds as feed_sources
 from florin.sources import mail
 
@@ -30,15 +29,14 @@ VEILING_OUT = ["message_id", "row_no", "GLN_code_requester", "Sector_code", "cou
 
 
 def veiling_attachments(messages: DataFrame) -> DataFrame:
-    once = mail.messages_once(messages).filter(F.col("folder") == P.VEILING_FOLDER)
-    chosen = once.filter(mail.delivery_filter(P.VEILING_SENDERS, P.VEILING_KEYWORD))
-    return mail.last_attachment(chosen, "glnple")
+    chosen = messages.filter((F.col("folder") == P.VEILING_FOLDER)
+                             & mail.delivery_filter(P.VEILING_SENDERS, P.VEILING_KEYWORD))
+    return mail.last_attachment(mail.messages_once(chosen), "glnple")
 
 
 def bulb_attachments(messages: DataFrame) -> DataFrame:
-    once = mail.messages_once(messages).filter(F.col("folder") == P.BULB_FOLDER)
-    chosen = once.filter(mail.delivery_filter(P.BULB_SENDERS, None))
-    return mail.attachments_with_extension(chosen, P.BULB_EXTENSIONS)
+    chosen = messages.filter((F.col("folder") == P.BULB_FOLDER) & mail.delivery_filter(P.BULB_SENDERS, None))
+    return mail.attachments_with_extension(mail.messages_once(chosen), P.BULB_EXTENSIONS)
 
 
 def feed_attachments(messages: DataFrame) -> DataFrame:
@@ -199,7 +197,7 @@ def merge_bulb(cells: DataFrame) -> DataFrame:
     file_cols = cells.groupBy("message_id", "pos").agg(F.collect_set("column").alias("_cols"))
     rows = cells.groupBy("message_id", "pos", "row_no").agg(
         F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("_cells"))
-    rows = rows.join(bounded_broadcast(file_cols), ["message_id", "pos"])
+    rows = rows.join(file_cols, ["message_id", "pos"])
 
     def value(c: str) -> Column:
         return F.when(F.array_contains("_cols", c), F.try_element_at("_cells", F.lit(c))) \

@@ -8,6 +8,7 @@ requester, a hot product group) instead of sending them to one task.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -61,3 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_dir(spark: SparkSession, root: str, name: str) -> str:
+    """The lasting folder of a job's results on the tables under ``root``; each run replaces them."""
+    return f"{shared_dir(spark)}/tables/{re.sub(r'[^A-Za-z0-9.]+', '-', root).strip('-')}/{name}"

@@ -1,4 +1,4 @@
-"""Table sinks: full refreshes and dated text snapshots."""
+"""Table sinks: full refreshes."""
 
 from __future__ import annotations
 
@@ -10,17 +10,6 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def replace_catalog_table(df: DataFrame, name: str) -> None:
-    """Full refresh of a catalog table."""
-    df.write.mode("overwrite").saveAsTable(name)
-
-
-def write_snapshot(df: DataFrame, path: str, sep: str = ";") -> None:
-    """A CSV snapshot with header, all columns as text."""
-    (df.write.mode("overwrite").option("header", True).option("sep", sep)
-     .option("emptyValue", "").csv(path))
-
-
 def store_and_reload(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` as Parquet (a full refresh of ``path``) and read it back.
 

@@ -51,11 +51,3 @@ def discover_files(paths: DataFrame, path_col: str = "source_file",
     first = F.min(F.struct("depth", "path"))
     return (cands.groupBy("folder").agg(first.alias("_f"))
             .select("folder", F.col("_f.path").alias("source_file"), F.col("_f.depth").alias("depth")))
-
-
-def list_files(spark, root: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
-    """File listing of a landing folder: path, modificationTime, length (content not read)."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root).select("path", "modificationTime", "length")

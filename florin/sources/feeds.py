@@ -48,8 +48,8 @@ def parse_two_header_files(files: DataFrame, id_cols=("message_id",)) -> DataFra
         "names", F.when(F.size("_lines") >= 3, names))
     width = F.size("names")
     data = F.slice("_lines", 3, F.greatest(F.size("_lines") - 2, F.lit(0)))
-    rows = F.transform(data, lambda l: F.transform(
-        F.sequence(F.lit(0), width - 1), lambda i: F.coalesce(F.get(_fields(l), i), F.lit(""))))
+    room = F.greatest(width, F.lit(0))
+    rows = F.transform(data, lambda l: F.slice(F.concat(_fields(l), F.array_repeat(F.lit(""), room)), 1, room))
     reason = (F.when(F.size("_lines") < 3, F.lit("fewer than 3 lines"))
               .when(F.size(F.array_distinct("names")) < width, F.lit("repeated column name")))
     return staged.select(*id_cols, "names",
@@ -69,20 +69,12 @@ def two_header_cells(parsed: DataFrame, id_cols=("message_id",)) -> DataFrame:
              F.col("cell.column").alias("column"), F.col("cell.value").alias("value"))
 
 
-def two_header_rows(parsed: DataFrame, id_cols=("message_id",)) -> DataFrame:
-    """Wide form of accepted files: one row per data line with a name -> value map."""
-    ok = parsed.filter(F.col("reject_reason").isNull())
-    return ok.select(*id_cols, "names", F.posexplode("rows").alias("row_no", "fields")).select(
-        *id_cols, F.col("row_no").cast("int").alias("row_no"), "names",
-        F.map_from_arrays("names", "fields").alias("cells"))
-
-
 CSV_CELL_SCHEMA = ("message_id string, pos int, row_no int, column string, value string, "
                    "reject_reason string")
 
 
 def _csv_cells(batches):
-    """Per CSV file: the non-null cells of its data rows, or one reject row."""
+    """Per CSV file: the non-null cells of its data rows, and a reject row if it or some cells can't be used."""
     for batch in batches:
         out = {k: [] for k in ("message_id", "pos", "row_no", "column", "value", "reject_reason")}
 
@@ -116,6 +108,9 @@ def _csv_cells(batches):
                 k = seen.get(name, 0)
                 seen[name] = k + 1
                 header.append(name if k == 0 else f"{name}.{k}")
+            wider = sum(any(record[len(header):]) for record in records[1:])
+            if wider:
+                emit(mid, pos, None, None, None, f"cells without a heading in {wider} rows")
             for row_no, record in enumerate(records[1:]):
                 for column, value in zip(header, record):
                     if value != "":

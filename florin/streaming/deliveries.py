@@ -118,7 +118,3 @@ def run_message_stream(spark: SparkSession, landing_dir: str, schema: StructType
             q.awaitTermination(0.2)
         q.stop()
     return q
-
-
-def stream_output_columns(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

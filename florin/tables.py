@@ -18,9 +18,11 @@ def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when ``<root>/<name>.parquet`` exists (checked through Hadoop's file system)."""
-    jvm = spark.sparkContext._jvm
-    jsc = spark.sparkContext._jsc
-    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
-    fs = path.getFileSystem(jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    """True when ``<root>/<name>.parquet`` exists."""
+    return path_exists(spark, f"{root.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists on any file system that Spark can read."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))

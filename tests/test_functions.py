@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from florin.functions.address import split_block
+from florin.functions.address import add_block_parts
 from florin.functions.durations import duration_seconds, seconds_to_hours
 from florin.functions.identifiers import repair_scientific_id, with_repaired_ids
 from florin.functions.names import genus_and_species
@@ -101,8 +101,7 @@ def test_snapshot_dates(spark):
 ])
 def test_split_operator_blocks(spark, block, expected):
     df = spark.createDataFrame([(block,)], "b string")
-    parts = split_block("b")
-    got = df.select(parts["name"], parts["address"], parts["country"], parts["group"]).first()
+    got = add_block_parts(df, "b").select("name", "address", "country", "group").first()
     assert tuple(got) == expected
 
 

@@ -203,15 +203,14 @@ def test_band_thresholds(spark):
         ["groen", "oranje", "rood"]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [2_000_000, 0])
-def test_organisation_roots_chains_and_cycles(spark, max_broadcast_rows):
+def test_organisation_roots_chains_and_cycles(spark):
     from florin.operators.register import organisation_roots
     # A chain of nine under "c" makes several rounds; 0 forces the shuffled join.
     chain = [(f"k{i}", f"k{i + 1}") for i in range(8)] + [("k8", "c")]
     links = spark.createDataFrame(
         [("a", "b"), ("b", "c"), ("c", None), ("x", "y"), ("y", "x"), ("z", "x"), ("solo", None)]
         + chain, "gln string, parent string")
-    got = organisation_roots(spark, links, max_broadcast_rows=max_broadcast_rows).collect()
+    got = organisation_roots(spark, links).collect()
     out = {r.gln: (r.root_gln, r.depth, r.in_cycle) for r in got}
     assert len(got) == len(out) == 16
     assert {g: out.pop(g) for g in [f"k{i}" for i in range(9)]} == {
