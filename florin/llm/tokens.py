@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from itertools import chain
 
@@ -19,7 +20,7 @@ class TokenEncoder:
     """
 
     def __init__(self, content: str):
-        self._content, self._known = content, {}
+        self._content, self._known, self._older = content, {}, {}
         self._tokenizer = None
 
     def __reduce__(self):
@@ -28,16 +29,21 @@ class TokenEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null is an empty text."""
         if self._tokenizer is None:
+            # Spark already runs one task for each core; the tokenizer's own threads would only wait for one.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             from tokenizers import Tokenizer
 
             self._tokenizer = Tokenizer.from_str(self._content)
             self._tokenizer.encode_special_tokens = True
         pieces = [_PIECE.findall(t) if t else [] for t in texts]
-        known = self._known
-        new = list(set(chain.from_iterable(pieces)).difference(known))
-        if len(known) + len(new) > _MOST_KEPT:
-            known.clear()
-            new = list(set(chain.from_iterable(pieces)))
+        there = set(chain.from_iterable(pieces))
+        if len(self._known) + len(there.difference(self._known)) > _MOST_KEPT:
+            # Common words soon come back from the older half; rare ones go with it.
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        new = there.difference(known)
+        known.update((p, older[p]) for p in new.intersection(older))
+        new = list(new.difference(older))
         for at in range(0, len(new), 2_000):
             part = new[at:at + 2_000]
             for piece, encoding in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
