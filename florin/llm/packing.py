@@ -52,7 +52,7 @@ def token_pieces(docs: DataFrame, encoder: TokenEncoder, end_id: int, size: int,
         task, seen = TaskContext.get().partitionId(), Counter()
         for part in slices(batches, "text"):
             rows = []
-            for doc, ids in zip(part.column("id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
+            for doc, ids in zip(part.column("id").to_pylist(), encoder.encode(part.column("text"))):
                 ids += end
                 for at in range(0, len(ids), 4 * size):
                     own = ids[at:at + 4 * size]
@@ -140,11 +140,14 @@ def plan_sequences(histogram: dict[int, int], size: int) -> list[Filling]:
     """Fillings that hold exactly the pieces of the histogram."""
     whole = [Filling(n, {length: 1}) for length, n in histogram.items() if length == size]
     rest = Counter({length: n for length, n in histogram.items() if length != size})
-    solved = solve_configurations(rest, size)
-    for filling in solved:
-        for length, n in filling.pieces.items():
-            rest[length] -= n * filling.sequences
-    return whole + solved + pack_rest({length: n for length, n in rest.items() if n}, size)
+    solved, plans = solve_configurations(rest, size), []
+    # fillings that are used few times leave lengths that fit badly, so rounding them down to none can be better
+    for fewest in (1, 2, 4, 16):
+        chosen, left = [f for f in solved if f.sequences >= fewest], rest.copy()
+        for filling in chosen:
+            left.subtract({length: n * filling.sequences for length, n in filling.pieces.items()})
+        plans.append(chosen + pack_rest({length: n for length, n in left.items() if n}, size))
+    return whole + min(plans, key=lambda plan: sum(f.sequences for f in plan))
 
 
 def _places(plan: list[Filling]) -> np.ndarray:

@@ -195,7 +195,7 @@ def write_tokens(docs: DataFrame, encoder: TokenEncoder, end_id: int, id_column:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for chunk, rows in enumerate(slices(batches, "text", 1 << 20)):
-            texts = [ids + end for ids in encoder.encode(rows.column("text").to_pylist())]
+            texts = [ids + end for ids in encoder.encode(rows.column("text"))]
             ids = np.frombuffer(b"".join(texts), "<u4")
             sums = [zlib.crc32(ids[at:at + BLOCK].tobytes()) for at in range(0, len(ids), BLOCK)]
             yield pa.record_batch({

@@ -3,13 +3,123 @@
 from __future__ import annotations
 
 import os
-import re
-from itertools import chain
+from functools import lru_cache
 
-#: Unicode's white space. No token of the supported tokenizers spans the start of a run of it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_MOST_KEPT = 150_000
+import numpy as np
+import pyarrow as pa
+
+from florin.llm.words import Words, text_bytes, word_hashes
+
+_IS_SPACE = np.zeros(256, bool)
+_IS_SPACE[[*range(9, 14), 32]] = True
+#: The last two and three bytes of Unicode's other white space.
+_TWO_BYTES = np.array([0xC285, 0xC2A0])
+_THREE_BYTES = np.array([0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080])
+#: Between words that are encoded in one go: no word that holds it is among them.
+_MARK = b" \0"
+_AT_ONCE, _MOST_KEPT = 20_000, 600_000
+
+
+def split_pieces(texts: pa.Array) -> Words:
+    """Words with the white space before them, or white space at a text's end; together they are the whole texts.
+
+    No token of the supported tokenizers spans the start of a run of white space, so each piece has ids of its own.
+    """
+    data, bounds = text_bytes(texts)
+    space = _IS_SPACE[data]
+    begin = space.copy()
+    begin[1:] &= ~space[:-1]
+    at = np.flatnonzero(begin)
+    # a run may also start with white space outside ASCII
+    last = np.where(at > 2, data[at - 1], 0).astype(np.int64)
+    two = last | np.where(at > 2, data[at - 2], 0).astype(np.int64) << 8
+    three = two | np.where(at > 2, data[at - 3], 0).astype(np.int64) << 16
+    odd = last >= 0x80
+    odd[odd] = np.isin(two[odd], _TWO_BYTES) | np.isin(three[odd], _THREE_BYTES)
+    begin[at[odd | (at < 3)]] = False
+    begin[bounds[:-1][np.diff(bounds) > 0]] = True
+    begins = np.flatnonzero(begin)
+    return Words(data, begins, np.append(begins[1:], len(data))[:len(begins)], np.searchsorted(begins, bounds), bounds)
+
+
+class _Memory:
+    """A tokenizer, and the ids of pieces it has encoded, found by the pieces' hashes."""
+
+    def __init__(self, content: str):
+        # Spark already runs one task for each core; the tokenizer's own threads would only wait for one.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(content)
+        self._tokenizer.encode_special_tokens = True
+        self._mark = self._encoded([_MARK])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.again = np.zeros(0, np.uint64), np.zeros(0, bool)
+        self.begins, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encoded(self, pieces: list[bytes]) -> list[np.ndarray]:
+        found = self._tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in found]
+
+    def _encoded_together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of pieces that start with white space, and how many each piece has."""
+        ids = self._encoded([_MARK.join(pieces) + _MARK])[0]
+        after = np.flatnonzero(ids == self._mark[-1]) + 1
+        kept = np.ones(len(ids), bool)
+        for n in range(1, len(self._mark) + 1):
+            kept[after - n] = False
+        return ids[kept], np.diff(after, prepend=0) - len(self._mark)
+
+    def make_room(self, pieces: int) -> None:
+        """For so many new pieces. If there are too many, those that came more than once stay."""
+        if len(self.hashes) + pieces <= _MOST_KEPT:
+            return
+        stay = self.again
+        if stay.sum() > _MOST_KEPT // 2:
+            self._forget()
+            return
+        self.ids = self.ids_of(np.flatnonzero(stay))
+        self.hashes, self.sizes = self.hashes[stay], self.sizes[stay]
+        self.begins, self.again = np.cumsum(self.sizes) - self.sizes, np.zeros(len(self.hashes), bool)
+
+    def learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        """Add pieces that are not known yet."""
+        together = np.array([bool(_IS_SPACE[p[0]]) and b"\0" not in p for p in pieces], bool)
+        ids, sizes = [self.ids], []
+        first = np.flatnonzero(together)
+        for at in range(0, len(first), _AT_ONCE):
+            own, size = self._encoded_together([pieces[n] for n in first[at:at + _AT_ONCE]])
+            ids.append(own)
+            sizes.append(size)
+        alone = np.flatnonzero(~together)
+        own = self._encoded([pieces[n] for n in alone])
+        sizes = np.concatenate([*sizes, np.array([len(i) for i in own], np.int64)])
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        hashes = hashes[np.concatenate([first, alone])]
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.ids = np.concatenate([*ids, *own])
+        self.hashes, self.again = np.insert(self.hashes, at, hashes[order]), np.insert(self.again, at, False)
+        self.begins, self.sizes = np.insert(self.begins, at, begins[order]), np.insert(self.sizes, at, sizes[order])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of sorted hashes, and which of them are known."""
+        at = np.searchsorted(self.hashes, hashes)
+        if not len(self.hashes):
+            return at, np.zeros(len(hashes), bool)
+        return at, self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes
+
+    def ids_of(self, places: np.ndarray) -> np.ndarray:
+        """The ids of these pieces, one after another."""
+        sizes = self.sizes[places]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.begins[places] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+#: Kept between the tasks that a Python worker runs.
+_memory = lru_cache(maxsize=1)(_Memory)
 
 
 class TokenEncoder:
@@ -20,35 +130,23 @@ class TokenEncoder:
     """
 
     def __init__(self, content: str):
-        self._content, self._known, self._older = content, {}, {}
-        self._tokenizer = None
-
-    def __reduce__(self):
-        return TokenEncoder, (self._content,)
+        self._content = content
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null is an empty text."""
-        if self._tokenizer is None:
-            # Spark already runs one task for each core; the tokenizer's own threads would only wait for one.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            from tokenizers import Tokenizer
-
-            self._tokenizer = Tokenizer.from_str(self._content)
-            self._tokenizer.encode_special_tokens = True
-        pieces = [_PIECE.findall(t) if t else [] for t in texts]
-        there = set(chain.from_iterable(pieces))
-        if len(self._known) + len(there.difference(self._known)) > _MOST_KEPT:
-            # Common words soon come back from the older half; rare ones go with it.
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
-        new = there.difference(known)
-        known.update((p, older[p]) for p in new.intersection(older))
-        new = list(new.difference(older))
-        for at in range(0, len(new), 2_000):
-            part = new[at:at + 2_000]
-            for piece, encoding in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[piece] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
-        return [b"".join([known[p] for p in own]) for own in pieces]
+        memory, pieces = _memory(self._content), split_pieces(texts)
+        hashes, first, place = np.unique(word_hashes(pieces), return_index=True, return_inverse=True)
+        memory.make_room(len(hashes))
+        at, known = memory.find(hashes)
+        memory.again[at[known]] = True
+        if not known.all():
+            new, whole = first[~known], pieces.data.tobytes()
+            memory.learn(hashes[~known], [whole[a:b] for a, b in zip(pieces.begins[new].tolist(), pieces.ends[new].tolist())])
+            at, _ = memory.find(hashes)
+        place = at[place]
+        ends = np.concatenate(([0], np.cumsum(memory.sizes[place])))[pieces.first] * 4
+        ids = memory.ids_of(place).astype("<u4").tobytes()
+        return [ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 
 def read_tokenizer(path: str) -> TokenEncoder:

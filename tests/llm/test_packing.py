@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,7 +24,7 @@ def test_ids_equal_those_of_whole_texts(name, spark, sf0001):
     plain = Tokenizer.from_file(path(name))
     plain.encode_special_tokens = True
     expected = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
-    got = [list(memoryview(x).cast("I")) for x in read_tokenizer(path(name)).encode(texts)]
+    got = [list(memoryview(x).cast("I")) for x in read_tokenizer(path(name)).encode(pa.array(texts))]
     assert got == expected
 
 
@@ -50,7 +51,7 @@ def test_sequences_are_filled_without_gaps(spark, sf0001):
     got = packing.pack(docs, encoder, 1, 512).collect()
     rows = Counter()
     for r in docs.collect():
-        ids = encoder.encode([r.text])[0] + (1).to_bytes(4, "little")
+        ids = encoder.encode(pa.array([r.text], pa.string()))[0] + (1).to_bytes(4, "little")
         rows.update((r.doc_id, k // 2048, k // 4, len(ids[k:k + 2048]) // 4, zlib.crc32(ids[k:k + 2048])) for k in range(0, len(ids), 2048))
     assert Counter(tuple(r)[:5] for r in got) == rows
     filled = {}

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def test_files_hold_every_document_in_order(spark, sf0001):
     encoder = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     files = token_files.write_tokens(docs, encoder, 0)
     got = token_files.read_tokens(files).collect()
-    expected = {(r.doc_id, encoder.encode([r.text])[0] + bytes(4)) for r in docs.collect()}
+    expected = {(r.doc_id, encoder.encode(pa.array([r.text], pa.string()))[0] + bytes(4)) for r in docs.collect()}
     assert len(got) == docs.count() and {(r.doc_id, bytes(r.tokens)) for r in got} == expected
     at, last = 0, -10
     for r in sorted(got, key=lambda r: r.start):
