@@ -38,7 +38,7 @@ SMOOTHING = 0.1
 SMALL = 5
 #: A word with this share of the tokens of a slice may be frequent; at most 1 / FREQUENT words are.
 FREQUENT = 0.001
-SLICE_BYTES, BUCKET_TOKENS = 1 << 21, 1_500_000
+SLICE_BYTES, BUCKET_TOKENS = 1 << 21, 1_000_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
