@@ -179,20 +179,25 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, counts
         out += [(part, (doc[new[a:b]] - begin).astype(np.uint32), before[new[a:b]], b"", "unseen")
                 for part, begin, a, b in zip(parts, bounds, ends, ends[1:]) if b > a]
         different = int(((here > 0) & ~np.isin(token, frequent)).sum())
-        out.append(("", np.append(np.bincount(small, minlength=SMALL + 2)[1:], different), b"", b"", "totals"))
+        exact = np.bincount(np.minimum(seen[seen > 0], SMALL + 2).astype(np.int64), minlength=SMALL + 2)[1:SMALL + 2]
+        out.append(("", np.append(exact, different), b"", b"", "totals"))
         yield _batch(_FOUND, out)
 
 
 def discounts(numbers: np.ndarray) -> np.ndarray:
     """Good-Turing's share of a count r = 1, 2, ... that is kept, from how many pairs have each count.
 
-    Where too few pairs make the estimate useless, half a count is taken off instead.
+    A straight line through the logarithms smooths these numbers, as groups of copied texts
+    can make a count more frequent than the one below it. Where there are too few pairs for a
+    line, or it does not fall as 1 / r at least, half a count is taken off instead.
     """
     r, n = np.arange(1, SMALL + 1), np.asarray(numbers, float)
-    with np.errstate(all="ignore"):
-        rest = (SMALL + 1) * n[SMALL] / n[0]
-        kept = ((r + 1) * n[1:SMALL + 1] / (r * n[:SMALL]) - rest) / (1 - rest)
-    return kept if np.all((kept > 0) & (kept < 1)) else (r - 0.5) / r
+    there = np.flatnonzero(n)
+    slope = np.polyfit(np.log(there + 1), np.log(n[there]), 1)[0] if len(there) > 1 else 0.0
+    if slope > -1.001:
+        return (r - 0.5) / r
+    rest = (SMALL + 1) ** (slope + 1)
+    return ((1 + 1 / r) ** (slope + 1) - rest) / (1 - rest)
 
 
 def _deal_contexts(batches: Iterator[pa.RecordBatch], buckets: int, kept: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,11 @@ def sf001():
     return data_root("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01():
+    return data_root("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf0001():
     return data_root("sf0.001")

@@ -48,6 +48,23 @@ def test_scores_equal_a_plain_model(spark, sf0001, monkeypatch, buckets_of):
         assert got[i][:3] == row[:3] and np.allclose(got[i][3:], row[3:], rtol=1e-6), i
 
 
+def test_discounts_are_good_turings_in_spite_of_copies(spark, sf01, monkeypatch):
+    given, own = [], backoff.discounts
+    monkeypatch.setattr(backoff, "discounts", lambda numbers: given.append(numbers) or own(numbers))
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+    backoff.score_texts(docs, F.lit(True))
+    pairs = Counter()
+    for row in docs.toLocalIterator():
+        tokens = ["<", *(row.text or "").encode().lower().split(), ">"]
+        pairs.update(zip(tokens, tokens[1:]))
+    times = Counter(pairs.values())
+    assert list(given[0]) == [times[r] for r in range(1, 7)]
+    r = np.arange(1, 7)
+    smooth = np.exp(np.polyval(np.polyfit(np.log(r), np.log(given[0]), 1), np.log(r)))
+    rest = 6 * smooth[5] / smooth[0]
+    assert np.allclose(own(given[0]), (r[1:] * smooth[1:] / (r[:5] * smooth[:5]) - rest) / (1 - rest))
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(None, "a b"), (2, None)], "doc_id long, text string")
     assert sorted(tuple(r)[1:] for r in backoff.score_texts(docs, F.lit(False)).collect()) == [(1, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
