@@ -6,7 +6,8 @@ made of links, are boilerplate; long blocks with many stop words are text. Short
 and long ones without stop words, stay open. In the second pass an open block takes the
 label of its nearest decided neighbours in the same part of the page (an article, say);
 where both sides disagree or nothing near is decided, blocks of an article or of the
-page's main part are text and others are not.
+page's main part are text and others are not. If most of what the first pass took for text
+lies in such parts, blocks outside them are dropped.
 
 A null or empty page has the empty text. Broken markup is read as browsers do: open tags
 end with the page, and unknown character references stay as they are.
@@ -124,13 +125,13 @@ def extract(html: str | None) -> str:
     blocks = parser.blocks
     first = [_decided(text, linked, boilerplate) for _, text, linked, boilerplate in blocks]
     before, after = _nearest(blocks, first), _nearest(blocks[::-1], first[::-1])[::-1]
-    has_main = any(part for part, *_ in blocks)
+    inside, outside = (sum(len(text) for (part, text, *_), own in zip(blocks, first) if own and bool(part) is main) for main in (True, False))
     kept = []
     for (part, text, _, _), own, left, right in zip(blocks, first, before, after):
         near = {x for x in (left, right) if x is not None}
         if own is None:
             own = near.pop() if len(near) == 1 else bool(part)
-        if own and (part or not has_main):
+        if own and (part or inside <= outside):
             kept.append(text)
     return "\n\n".join(kept)
 

@@ -17,6 +17,13 @@ def test_open_blocks_follow_their_neighbours():
     assert extract(page) == f"{LONG}\n\nShort\n\n{LONG}"
 
 
+def test_articles_beside_the_main_text():
+    body = f"<div><p>{LONG}</p><p>{LONG}</p></div>"
+    assert extract(f'<body>{body}<article><a href="/next">Read the next one</a></article></body>') == f"{LONG}\n\n{LONG}"
+    assert extract(f"<body>{body}<article><p>{LONG} I agree.</p></article></body>") == f"{LONG}\n\n{LONG}\n\n{LONG} I agree."
+    assert extract(f"<body><p>{LONG}</p><article><p>{LONG}</p><p>{LONG}</p></article></body>") == f"{LONG}\n\n{LONG}"
+
+
 def test_odd_pages(spark):
     assert [extract(x) for x in (None, "", "<", "<p", "<article>a &am", "<article>&#x41;&bogus;</p></article>")] == \
         ["", "", extract("<"), "", "a &am", "A&bogus;"]
