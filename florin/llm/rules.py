@@ -114,11 +114,11 @@ def _all(rule: list[Condition], of: Callable[[str], Column] = F.col) -> Column:
 
 
 def learn_rules(statistics: DataFrame, labels: DataFrame, label_column: str = "quality", id_column: str = "doc_id",
-                most_rules: int = 8, most_conditions: int = 3, bins: int = 40, precision: float = 0.9, least: int = 5) -> DecisionList:
+                most_conditions: int = 3, bins: int = 40, precision: float = 0.9, least: int = 5) -> DecisionList:
     """Learn from all labelled rows; Spark counts, and only counts by bin reach the driver.
 
     A rule is kept if at least ``precision`` of the pruning rows that it covers are bad,
-    and it covers at least ``least`` bad ones of all.
+    and it covers at least ``least`` bad ones of all. Learning ends when no further rule does.
     """
     of = measures()
     known = labels.where(F.col(label_column).isNotNull()).select(id_column, (F.col(label_column) == 0).cast("int").alias("bad"))
@@ -128,7 +128,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, label_column: str = "q
     quantiles = rows.agg(*[F.percentile_approx(name, shares, 1000).alias(name) for name in of]).first()
     cuts = {name: sorted(set(quantiles[name] or [])) for name in of}
     left, rules = F.lit(True), []
-    while len(rules) < most_rules:
+    while True:
         rule = _grown(rows.where(left & F.col("grows")), cuts, most_conditions)
         rule = _pruned(rows.where(left & ~F.col("grows")), rule, precision) if rule else rule
         if not rule or (rows.where(left & _all(rule)).agg(F.sum("bad")).first()[0] or 0) < least:

@@ -30,6 +30,20 @@ def test_learned_rules_reject_bad_texts(spark, sf001):
     assert sum(r.kept == bool(r.quality) for r in judged) > 0.97 * len(judged)
 
 
+def test_every_kind_of_bad_text_gets_its_rule(spark):
+    usual = {"n_words": 100, "word_chars": 500, "n_symbols": 10, "n_dup_lines": 2, "n_repeat_words": 10, "n_capitals": 50, "n_lines": 10,
+             "n_different_words": 60}
+    kinds = [{"n_symbols": 0}, {"n_symbols": 40}, {"n_capitals": 10}, {"n_capitals": 200}, {"n_repeat_words": 0}, {"n_repeat_words": 50},
+             {"n_different_words": 20}, {"n_different_words": 90}, {"n_dup_lines": 0}, {"n_dup_lines": 8}]
+    rows = [(usual | kind, 0) for kind in kinds for _ in range(30)] + [(usual, 1)] * 200
+    counted = spark.createDataFrame([(i, *(row[c] for c in rules.COUNTS)) for i, (row, _) in enumerate(rows)],
+                                    ", ".join(f"{c} long" for c in ("doc_id", *rules.COUNTS)))
+    labels = spark.createDataFrame([(i, quality) for i, (_, quality) in enumerate(rows)], "doc_id long, quality int")
+    learned = rules.learn_rules(counted, labels)
+    assert len(learned.rules) == len(kinds)
+    assert {r.doc_id for r in counted.where(learned.keeps()).collect()} == {i for i, (_, quality) in enumerate(rows) if quality}
+
+
 def test_no_labels_keep_everything(spark):
     counted = rules.text_statistics(spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string"))
     none = spark.createDataFrame([(1, None)], "doc_id long, quality int")
