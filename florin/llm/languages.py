@@ -27,18 +27,19 @@ from florin.llm.words import SpanHashes, Words, slices, split_words, word_hashes
 #: Texts learned from, at most about so many over all languages, and the longest of them in characters.
 SAMPLE_ROWS, SAMPLE_CHARS = 4_000, 30_000
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
-#: Longest piece in bytes; words are scored in parts of ``PART`` bytes.
-LONGEST, PART = 12, 48
+#: Words are scored in parts of so many bytes.
+PART = 48
 OTHER_BYTE = 1e-7
 _WORD_START = "▁"
 
 
 class Model(NamedTuple):
-    """``keys``: sorted hashes of pieces; row i of ``chances``: the piece's chance in each of ``languages``."""
+    """``keys``: sorted hashes of pieces of at most ``longest`` bytes; row i of ``chances``: the piece's chance in each of ``languages``."""
 
     keys: np.ndarray
     chances: np.ndarray
     languages: list[str]
+    longest: int = PART
 
 
 def vocabulary(path: str) -> list[str]:
@@ -58,20 +59,29 @@ def piece_keys(pieces: list[str]) -> np.ndarray:
     return np.unique(word_hashes(words) + begins[full].astype(np.uint64))
 
 
+def longest_piece(pieces: list[str]) -> int:
+    """Bytes of the longest piece that can occur in a word."""
+    letters = (p.lstrip(_WORD_START).encode() for p in pieces)
+    return max((len(p) for p in letters if set(p).isdisjoint(NO_LETTERS)), default=0)
+
+
 class _Lattice:
     """The pieces that end at each byte of many words of similar length."""
 
-    def __init__(self, words: Words, hashes: SpanHashes, chosen: np.ndarray, keys: np.ndarray):
+    def __init__(self, words: Words, hashes: SpanHashes, chosen: np.ndarray, keys: np.ndarray, longest: int = PART):
         self.begins, self.sizes = words.begins[chosen], (words.ends - words.begins)[chosen]
         self.width = int(self.sizes.max(initial=0))
         starts = self.begins[:, None] + np.arange(self.width)
-        self.pieces = np.full((LONGEST, len(chosen), self.width + 1), len(keys), np.int32)
-        for size in range(1, min(LONGEST, self.width) + 1):
+        longest = min(longest, self.width)
+        self.pieces = np.full((longest, len(chosen), self.width + 1), len(keys), np.int32)
+        for size in range(1, longest + 1):
             row, column = np.nonzero(np.arange(self.width - size + 1) + size <= self.sizes[:, None])
             at = starts[row, column]
             key = hashes(at, at + size) + (column == 0).astype(np.uint64)
             place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             self.pieces[size - 1, row, column + size] = np.where(keys[place] == key, place, len(keys))
+        #: for each place, the sizes of the pieces that end there in any word
+        self.piece_sizes = [np.flatnonzero(found) + 1 for found in (self.pieces < len(keys)).any(axis=1).T]
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """For each word and place, the summed chance of all ways to cut what stands before it."""
@@ -79,7 +89,7 @@ class _Lattice:
         out[0] = 1
         for end in range(1, self.width + 1):
             out[end] = out[end - 1] * OTHER_BYTE
-            for size in range(1, min(LONGEST, end) + 1):
+            for size in self.piece_sizes[end]:
                 out[end] += out[end - size] * chances[self.pieces[size - 1, :, end]]
         return out
 
@@ -93,7 +103,7 @@ class _Lattice:
         pieces, uses = [], []
         for end in range(self.width, 0, -1):
             back[end - 1] += back[end] * OTHER_BYTE
-            for size in range(1, min(LONGEST, end) + 1):
+            for size in self.piece_sizes[end]:
                 piece = self.pieces[size - 1, :, end]
                 own = np.flatnonzero(piece < len(chances) - 1)
                 weight = back[end][own] * chances[piece[own]]
@@ -125,7 +135,7 @@ def _different(words: Words) -> tuple[Words, np.ndarray]:
     return words._replace(begins=words.begins[at], ends=words.ends[at]), which
 
 
-def fit_model(texts: pa.Array, languages: list[str], keys: np.ndarray, rounds: int = 4) -> Model:
+def fit_model(texts: pa.Array, languages: list[str], keys: np.ndarray, longest: int = PART, rounds: int = 4) -> Model:
     """Learn the chances of all pieces in each language."""
     names = sorted(set(languages))
     words, text_of = _parts(texts)
@@ -136,14 +146,14 @@ def fit_model(texts: pa.Array, languages: list[str], keys: np.ndarray, rounds: i
     chances = np.full((len(keys) + 1, len(names)), 1 / max(1, len(keys)))
     chances[-1] = 0
     hashes = SpanHashes(different)
-    lattices = [(chosen, _Lattice(different, hashes, chosen, keys)) for chosen in _batches(different)]
+    lattices = [(chosen, _Lattice(different, hashes, chosen, keys, longest)) for chosen in _batches(different)]
     for _ in range(rounds):
         used = np.full(chances.shape, 0.01)
         for chosen, lattice in lattices:
             used += lattice.expected(chances, counts[chosen])
         used[-1] = 0
         chances = used / used.sum(axis=0)
-    return Model(keys, chances, names)
+    return Model(keys, chances, names, longest)
 
 
 def scored(texts: pa.Array, model: Model) -> tuple[list[str], np.ndarray]:
@@ -153,7 +163,7 @@ def scored(texts: pa.Array, model: Model) -> tuple[list[str], np.ndarray]:
     likelihood = np.zeros((len(different.begins), len(model.languages)))
     hashes = SpanHashes(different)
     for chosen in _batches(different):
-        lattice = _Lattice(different, hashes, chosen, model.keys)
+        lattice = _Lattice(different, hashes, chosen, model.keys, model.longest)
         likelihood[chosen] = np.log(lattice.forward(model.chances)[lattice.sizes, np.arange(len(chosen))])
     sums = np.column_stack([np.bincount(text_of, column, len(texts)) for column in likelihood[which].T])
     shares = np.exp(sums - sums.max(axis=1, keepdims=True))
@@ -176,9 +186,9 @@ def fit_languages(docs: DataFrame, vocabulary_path: str, language_column: str =
     share = F.lit(None)
     for r in sizes:
         share = F.when(F.col("language") == r["language"], int(min(1.0, sample_rows / len(sizes) / r["count"]) * (1 << 30))).otherwise(share)
-    keys = piece_keys(vocabulary(vocabulary_path))
+    pieces = vocabulary(vocabulary_path)
     got = rows.where(part < share).toArrow()
-    return fit_model(got.column("text"), got.column("language").to_pylist(), keys)
+    return fit_model(got.column("text"), got.column("language").to_pylist(), piece_keys(pieces), longest_piece(pieces))
 
 
 def add_language(docs: DataFrame, model: Model, text_column: str = "text", name: str = "lang_pred",

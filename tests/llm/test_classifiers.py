@@ -59,6 +59,15 @@ def test_segmentations_are_summed():
     assert np.isclose(lattice.forward(chances)[3, 0, 0], 0.3 * 0.1 * 0.25 + 0.3 * 0.15 + 0.2 * 0.25, atol=1e-6)
 
 
+def test_long_pieces_count():
+    pieces = ["▁", "a", "▁verantwoordelijkheid", "▁1234567890123456789012345"]
+    assert languages.longest_piece(pieces) == len("verantwoordelijkheid")
+    model = languages.fit_model(pa.array(["verantwoordelijkheid"]), ["nl"], languages.piece_keys(pieces), languages.longest_piece(pieces))
+    words, _ = languages._parts(pa.array(["verantwoordelijkheid"]))
+    lattice = languages._Lattice(words, languages.SpanHashes(words), np.array([0]), model.keys, model.longest)
+    assert lattice.forward(model.chances)[-1, 0, 0] > 0.9
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
