@@ -30,11 +30,37 @@ def classified_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_products(spark: SparkSession, root: str) -> DataFrame:
-    """Classify every product and store the product table with its brick
-    codes as a full refresh; returns the stored table."""
-    out = stored_dir(spark, root, "classified-products")
-    stored = store_and_reload(classified_products(spark, root), out)
-    return stored.select("product_id", "brick_code", "matched_rule")
+    """Classify every product and store the product table with its brick codes as a
+    full refresh: all product columns, once for each product; returns the codes."""
+    products, *others = _inputs(spark, root)
+    bricks = C.classify_products(products, *others).drop("group_code")
+    table = products.dropDuplicates(["product_id"]).join(bricks, "product_id")
+    return store_and_reload(table, classified_table(spark, root)).select("product_id", "brick_code", "matched_rule")
+
+
+def classified_table(spark: SparkSession, root: str) -> str:
+    """Where the product table with its brick codes is stored."""
+    return stored_dir(spark, root, "classified-products")
+
+
+def ambiguous_classifications(spark: SparkSession, root: str) -> DataFrame:
+    """Products for which the winning rule finds several bricks."""
+    return C.ambiguous_products(*_inputs(spark, root))
+
+
+def mapping_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose brick the delivered group and brick mappings would change."""
+    products, plants, genera, species, groups, bricks = _inputs(spark, root)
+    files = read_table(spark, root, "registry_files")
+    delivered = {row["kind"] for row in files.select("kind").filter(F.col("kind").isin("Groups", "Bricks")).distinct().collect()}
+
+    def mapping(name: str, stored: DataFrame) -> DataFrame:
+        kind, columns = MAPPING_FILES[name]
+        return read_registry_table(files, kind, columns).select(*columns) if kind in delivered else stored
+
+    old = C.classify_products(products, plants, genera, species, groups, bricks)
+    new = C.classify_products(products, plants, genera, species, mapping("product_groups", groups), mapping("bricks", bricks))
+    return C.changed_bricks(old, new)
 
 
 PRODUCT_COLUMNS = ("product_id", "group_code", "plant_registration_number", "combined_product")

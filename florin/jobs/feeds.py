@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florin import presets as P
-from florin.operators import register
+from florin.operators import history, register
 from florin.plans import feeds
 from florin.session import shared_dir, stored_dir
-from florin.sinks.tables import replace_table, store_and_reload
+from florin.sinks.tables import current_table, replace_table, store_and_reload
 from florin.sources.deliveries import discover_files as _discover, select_daily_drop as _drop
-from florin.tables import path_exists, read_table
+from florin.tables import read_table
 
 COMPANY_OUT = ["source_file", "row_idx", "GLN_company_address_code", "company_name",
                "Sector_code", "FH_registration_nr", "expiry_date"]
@@ -103,14 +103,32 @@ def upsert_gln_register(spark: SparkSession, root: str) -> DataFrame:
     keyed, quarantined = register.mutations_by_gln(_register_input(_mutations(spark, root)))
     out = stored_dir(spark, root, "gln-register")
     replace_table(quarantined, f"{out}/quarantine")
-    # The merged state is safe in the checkpoint folder before it replaces the stored one.
-    earlier = spark.read.parquet(f"{out}/state") if path_exists(spark, f"{out}/state/_SUCCESS") else None
-    merged = register.merge_state(earlier, keyed).checkpoint()
-    state = store_and_reload(merged, f"{out}/state")
+    state = store_and_reload(register.merge_state(current_table(spark, f"{out}/state"), keyed), f"{out}/state")
     return register.register_view(state).select(
         "gln", "source_file", "row_idx", "company_name", "change_date_time")
 
 
+def _register_history(spark: SparkSession, root: str) -> DataFrame:
+    keyed, _ = register.mutations_by_gln(_register_input(_mutations(spark, root)))
+    out = f"{stored_dir(spark, root, 'gln-register')}/history"
+    return store_and_reload(history.merge_history(current_table(spark, out), keyed), out)
+
+
+def gln_register_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all company and location deliveries into the stored history, and return
+    the periods in which each location stood in the register."""
+    return history.periods(_register_history(spark, root))
+
+
+def register_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Locations in the register at the end of each month, and those that joined and left."""
+    span = _register_input(_mutations(spark, root)).agg(F.min("file_modified"), F.max("file_modified")).first()
+    if span[0] is None:
+        return spark.createDataFrame([], "month string, active bigint, joined bigint, left_register bigint")
+    months = history.month_starts(span[0].date(), span[1].date())
+    return history.growth_by_month(history.periods(_register_history(spark, root)), months)
+
+
 def gln_organisation_roots(spark: SparkSession, root: str) -> DataFrame:
     keyed, _ = register.mutations_by_gln(_register_input(_mutations(spark, root)))
     reg = register.register_view(register.winners(keyed))

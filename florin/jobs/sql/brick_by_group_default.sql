@@ -1,65 +1,3 @@
 -- Products for which rule 7 alone yields a brick, with its smallest code.
--- Words of a trade name: runs of characters that are not Unicode white space.
-WITH p AS (
-    SELECT DISTINCT product_id, group_code,
-           coalesce(plant_registration_number, '') AS reg, combined_product
-    FROM products
-),
-n AS (
-    SELECT product_id, w[1] AS genus,
-           CASE WHEN w[1] IS NULL THEN NULL
-                WHEN w[2] IS NULL OR lower(w[2]) LIKE '%grp' THEN w[1]
-                ELSE w[1] || ' ' || w[2] END AS gs
-    FROM (SELECT product_id,
-                 regexp_extract_all(combined_product, '[^\t\n\x0b\f\r\x{85}\p{Z}]+') AS w
-          FROM p)
-),
-t AS (
-    SELECT coalesce(pl.plant_registration_number, '') AS reg,
-           coalesce(ge.latin_genus_name, '') AS lgn,
-           CASE WHEN coalesce(s.lsn, '') LIKE '%Grp' THEN coalesce(ge.latin_genus_name, '')
-                ELSE coalesce(ge.latin_genus_name, '') || ' ' || coalesce(s.lsn, '') END AS gs
-    FROM plants pl
-    JOIN genera ge ON coalesce(ge.genus_id, '') = coalesce(pl.genus_id, '')
-    LEFT JOIN (SELECT coalesce(plant_registration_number, '') AS reg,
-                      coalesce(species_id, '') AS sid,
-                      coalesce(latin_species_name, '') AS lsn FROM species) s
-      ON s.reg = coalesce(pl.plant_registration_number, '')
-     AND s.sid = coalesce(pl.species_id, '')
-),
-g AS (
-    SELECT group_code, gpc_application AS app,
-           coalesce(genusspecies_name, '') AS gsname, coalesce(genus_name, '') AS gname,
-           brick_code_through_group_code AS dflt
-    FROM product_groups
-),
-b AS (
-    SELECT brick_code, gpc_application AS app, coalesce(genus_species, '') AS name, match_on_x
-    FROM bricks WHERE brick_code IS NOT NULL
-),
-r1 AS (SELECT p.product_id, min(b.brick_code) AS c FROM p
-       JOIN g ON g.group_code = p.group_code JOIN t ON t.reg = p.reg
-       JOIN b ON b.match_on_x = 'GS' AND b.app = g.app AND b.name = t.gs GROUP BY 1),
-r2 AS (SELECT p.product_id, min(b.brick_code) AS c FROM p
-       JOIN g ON g.group_code = p.group_code
-       JOIN b ON b.match_on_x = 'GS' AND b.app = g.app AND b.name = g.gsname
-       WHERE p.reg IN (SELECT reg FROM t) GROUP BY 1),
-r3 AS (SELECT p.product_id, min(b.brick_code) AS c FROM p
-       JOIN g ON g.group_code = p.group_code JOIN t ON t.reg = p.reg
-       JOIN b ON b.match_on_x = 'G' AND b.app = g.app AND b.name = t.lgn GROUP BY 1),
-r4 AS (SELECT p.product_id, min(b.brick_code) AS c FROM p
-       JOIN g ON g.group_code = p.group_code
-       JOIN b ON b.match_on_x = 'G' AND b.app = g.app AND b.name = g.gname
-       WHERE p.reg IN (SELECT reg FROM t) GROUP BY 1),
-r5 AS (SELECT p.product_id, min(b.brick_code) AS c FROM p
-       JOIN n ON n.product_id = p.product_id
-       JOIN g ON g.group_code = p.group_code
-       JOIN b ON b.match_on_x = 'GS' AND b.app = g.app AND b.name = n.gs GROUP BY 1),
-r6 AS (SELECT p.product_id, min(b.brick_code) AS c FROM p
-       JOIN n ON n.product_id = p.product_id
-       JOIN g ON g.group_code = p.group_code
-       JOIN product_groups g2 ON g2.genusspecies_name = n.gs AND g2.gpc_application = g.app
-       JOIN b ON b.match_on_x = 'G' AND b.name = n.genus GROUP BY 1),
-r7 AS (SELECT p.product_id, min(g.dflt) AS c FROM p
-       JOIN g ON g.group_code = p.group_code GROUP BY 1)
-SELECT product_id, CAST(c AS BIGINT) AS brick_code FROM r7 WHERE c IS NOT NULL
+-- include shared/brick_rules.sql
+SELECT product_id, CAST(min(code) AS BIGINT) AS brick_code FROM codes WHERE rule = 7 GROUP BY product_id

@@ -35,6 +35,9 @@ many products share, is spread over ``BLANK_PARTS`` join keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,38 +146,58 @@ def name_taxonomy(products: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _brick_lookup(bricks: DataFrame, match: str, by_application: bool = True) -> DataFrame:
-    """Smallest brick code per (application, name) — or per name — for one match type."""
+class Codes(NamedTuple):
+    """What is kept of the brick codes that a rule finds: how codes are reduced to one value
+    for each key, how such values merge, and how a single code is written as one."""
+
+    reduced: Callable[[str], Column]
+    merged: Callable[[Column], Column]
+    single: Callable[[Column], Column]
+
+
+def _union(values: Column) -> Column:
+    codes = F.array_distinct(F.flatten(F.collect_set(values)))
+    return F.when(F.size(codes) > 0, codes)
+
+
+#: The smallest code is the one that a rule gives.
+SMALLEST = Codes(F.min, F.min, lambda code: code)
+#: All distinct codes; sets merge map-side and hold no more codes than the mapping has.
+ALL_CODES = Codes(F.collect_set, _union, lambda code: F.when(code.isNotNull(), F.array(code)))
+
+
+def _brick_lookup(bricks: DataFrame, match: str, codes: Codes, by_application: bool = True) -> DataFrame:
+    """Brick codes per (application, name) — or per name — for one match type."""
     b = bricks.filter((F.col("match_on_x") == match) & F.col("brick_code").isNotNull())
     name = null_as_empty("genus_species").alias("_name")
     if by_application:
         return (b.filter(F.col("gpc_application").isNotNull())
                 .groupBy(F.col("gpc_application").alias("_app"), name)
-                .agg(F.min("brick_code").alias("_brick")))
-    return b.groupBy(name).agg(F.min("brick_code").alias("_brick"))
+                .agg(codes.reduced("brick_code").alias("_brick")))
+    return b.groupBy(name).agg(codes.reduced("brick_code").alias("_brick"))
 
 
-def _group_lookup(groups: DataFrame, bricks: DataFrame, rules: set[int]) -> DataFrame:
+def _group_lookup(groups: DataFrame, bricks: DataFrame, rules: set[int], codes: Codes) -> DataFrame:
     """Product-group rows with the group-only candidates (rules 2, 4, 7) attached."""
     g = groups.select(
         F.col("group_code").alias("g_code"),
         F.col("gpc_application").alias("g_app"),
         null_as_empty("genusspecies_name").alias("g_gsname"),
         null_as_empty("genus_name").alias("g_genus"),
-        F.col("brick_code_through_group_code").alias("g_r7"),
+        codes.single(F.col("brick_code_through_group_code")).alias("g_r7"),
     ).filter(F.col("g_code").isNotNull())
     if 2 in rules:
-        gs = _brick_lookup(bricks, "GS")
+        gs = _brick_lookup(bricks, "GS", codes)
         g = (g.join(gs, (g["g_app"] == gs["_app"]) & (g["g_gsname"] == gs["_name"]), "left")
              .withColumnRenamed("_brick", "g_r2").drop("_app", "_name"))
     if 4 in rules:
-        gg = _brick_lookup(bricks, "G")
+        gg = _brick_lookup(bricks, "G", codes)
         g = (g.join(gg, (g["g_app"] == gg["_app"]) & (g["g_genus"] == gg["_name"]), "left")
              .withColumnRenamed("_brick", "g_r4").drop("_app", "_name"))
     return g
 
 
-def _plant_keys(taxonomy: DataFrame, bricks: DataFrame, rules: set[int]) -> DataFrame:
+def _plant_keys(taxonomy: DataFrame, bricks: DataFrame, rules: set[int], codes: Codes) -> DataFrame:
     """One row per plant registration number (``t_reg``) with, per product
     application, the rule 1 and rule 3 bricks of its plants (``_by_app``).
 
@@ -194,7 +217,7 @@ def _plant_keys(taxonomy: DataFrame, bricks: DataFrame, rules: set[int]) -> Data
         return taxonomy.select(F.col("plant_registration_number").alias("t_reg")).distinct()
     lookup = None
     for kind, _ in kinds:
-        part = _brick_lookup(bricks, kind).select(F.lit(kind).alias("_kind"), "_app", "_name", "_brick")
+        part = _brick_lookup(bricks, kind, codes).select(F.lit(kind).alias("_kind"), "_app", "_name", "_brick")
         lookup = part if lookup is None else lookup.unionByName(part)
     lookup = F.broadcast(lookup)
     labels = F.array(*[F.struct(F.lit(kind).alias("_kind"), F.col(label).alias("_name"))
@@ -205,8 +228,8 @@ def _plant_keys(taxonomy: DataFrame, bricks: DataFrame, rules: set[int]) -> Data
     # is still registered.
     joined = rows.join(lookup, ["_kind", "_name"], "left")
     per_app = joined.groupBy("_reg", F.col("_app").cast("bigint").alias("_app")).agg(
-        F.min(F.when(F.col("_kind") == "GS", F.col("_brick"))).alias("b1"),
-        F.min(F.when(F.col("_kind") == "G", F.col("_brick"))).alias("b3"))
+        codes.merged(F.when(F.col("_kind") == "GS", F.col("_brick"))).alias("b1"),
+        codes.merged(F.when(F.col("_kind") == "G", F.col("_brick"))).alias("b3"))
     entry = F.when(F.col("_app").isNotNull(),
                    F.struct("_app", F.struct("b1", "b3").alias("bricks")))
     return per_app.groupBy(F.col("_reg").alias("t_reg")).agg(
@@ -229,10 +252,10 @@ def _attach(df: DataFrame, lookup: DataFrame, cond_pairs, out: str) -> DataFrame
 
 def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
                     species: DataFrame, groups: DataFrame, bricks: DataFrame,
-                    rules=ALL_RULES) -> DataFrame:
+                    rules=ALL_RULES, codes: Codes = SMALLEST) -> DataFrame:
     """One row per distinct product_id with columns ``r1`` .. ``r8``: the
     smallest brick code each requested rule yields on its own (null if none),
-    plus ``group_code``."""
+    or all its codes, plus ``group_code``."""
     rules = set(rules)
     genus, genus_species = genus_and_species_of_words("_words")
     base = products.select(
@@ -246,12 +269,12 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
 
     gs_lookup = None
     if 5 in rules:
-        gs_lookup = F.broadcast(_brick_lookup(bricks, "GS"))
+        gs_lookup = F.broadcast(_brick_lookup(bricks, "GS", codes))
 
     if rules & PLANT_RULES:
         # One row per registration number: products join it once, never
         # pairing with every plant that shares a number.
-        plant_keys = _plant_keys(plant_taxonomy(plants, genera, species), bricks, rules)
+        plant_keys = _plant_keys(plant_taxonomy(plants, genera, species), bricks, rules, codes)
         # The second key spreads blank numbers, and makes Spark shuffle both sides
         # for this join, which lets it split any other hot number at run time.
         blank = F.col("reg") == ""
@@ -265,7 +288,7 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
         has_plant = F.lit(False)
 
     if rules & GROUP_RULES:
-        g = F.broadcast(_group_lookup(groups, bricks, rules))
+        g = F.broadcast(_group_lookup(groups, bricks, rules, codes))
         base = base.join(g, base["group_code"] == g["g_code"], "left")
 
     if rules & {1, 3}:
@@ -274,7 +297,7 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
     if 5 in rules:
         base = _attach(base, gs_lookup, [("g_app", "_app"), ("n_gs", "_name")], "b5")
     if 6 in rules:
-        by_name = F.broadcast(_brick_lookup(bricks, "G", by_application=False))
+        by_name = F.broadcast(_brick_lookup(bricks, "G", codes, by_application=False))
         base = _attach(base, by_name, [("n_genus", "_name")], "b6")
         name_apps = F.broadcast(
             groups.filter(F.col("genusspecies_name").isNotNull()
@@ -288,19 +311,19 @@ def rule_candidates(products: DataFrame, plants: DataFrame, genera: DataFrame,
 
     aggs = [F.max("group_code").alias("group_code")]
     if 1 in rules:
-        aggs.append(F.min("b1").alias("r1"))
+        aggs.append(codes.merged(F.col("b1")).alias("r1"))
     if 2 in rules:
-        aggs.append(F.min(F.when(has_plant, F.col("g_r2"))).alias("r2"))
+        aggs.append(codes.merged(F.when(has_plant, F.col("g_r2"))).alias("r2"))
     if 3 in rules:
-        aggs.append(F.min("b3").alias("r3"))
+        aggs.append(codes.merged(F.col("b3")).alias("r3"))
     if 4 in rules:
-        aggs.append(F.min(F.when(has_plant, F.col("g_r4"))).alias("r4"))
+        aggs.append(codes.merged(F.when(has_plant, F.col("g_r4"))).alias("r4"))
     if 5 in rules:
-        aggs.append(F.min("b5").alias("r5"))
+        aggs.append(codes.merged(F.col("b5")).alias("r5"))
     if 6 in rules:
-        aggs.append(F.min(F.when(F.col("_same_app"), F.col("b6"))).alias("r6"))
+        aggs.append(codes.merged(F.when(F.col("_same_app"), F.col("b6"))).alias("r6"))
     if 7 in rules:
-        aggs.append(F.min("g_r7").alias("r7"))
+        aggs.append(codes.merged(F.col("g_r7")).alias("r7"))
     out = base.groupBy("product_id").agg(*aggs)
     if 8 in rules:
         out = out.withColumn("r8", range_brick("group_code"))
@@ -325,6 +348,24 @@ def classify_products(products: DataFrame, plants: DataFrame, genera: DataFrame,
     return priority_match(rule_candidates(products, plants, genera, species, groups, bricks))
 
 
+def ambiguous_products(products: DataFrame, plants: DataFrame, genera: DataFrame,
+                       species: DataFrame, groups: DataFrame, bricks: DataFrame) -> DataFrame:
+    """Products whose winning rule finds several bricks, with all its codes in ascending order."""
+    rules = ALL_RULES[:-1]
+    found = rule_candidates(products, plants, genera, species, groups, bricks, rules, ALL_CODES)
+    first = F.coalesce(*[F.when(F.col(f"r{r}").isNotNull(), F.struct(F.lit(r).alias("rule"), F.col(f"r{r}").alias("codes")))
+                         for r in rules])
+    return found.select("product_id", first.alias("_first")).filter(F.size("_first.codes") > 1).select(
+        "product_id", F.col("_first.rule").alias("matched_rule"), F.array_sort("_first.codes").alias("brick_codes"))
+
+
+def changed_bricks(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Products that two classifications give different bricks; both end grouped by product, so nothing moves."""
+    before = old.select("product_id", F.col("brick_code").alias("old_brick_code"), F.col("matched_rule").alias("old_rule"))
+    after = new.select("product_id", F.col("brick_code").alias("new_brick_code"), F.col("matched_rule").alias("new_rule"))
+    return before.join(after, "product_id").filter("old_brick_code != new_brick_code")
+
+
 def single_rule(products, plants, genera, species, groups, bricks, rule: int) -> DataFrame:
     """Products for which one rule, taken alone, yields a brick."""
     cands = rule_candidates(products, plants, genera, species, groups, bricks, rules=(rule,))

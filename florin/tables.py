@@ -22,7 +22,20 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return path_exists(spark, f"{root.rstrip('/')}/{name}.parquet")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists on any file system that Spark can read."""
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system object for a path on any storage that Spark can read."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists."""
+    return bool(file_system(spark, path).exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    found = file_system(spark, path).listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
+    return [status.getPath().getName() for status in found if status.isDirectory()]
