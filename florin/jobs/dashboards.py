@@ -11,6 +11,7 @@ from florin.operators import metrics as Mx
 from florin.operators import timesheets as T
 from florin.session import stored_dir
 from florin.sinks.tables import replace_table, store_and_reload
+from florin.sources.timesheet_reports import read_timesheet_reports
 from florin.tables import read_table
 
 
@@ -113,13 +114,26 @@ def timesheet_status(spark: SparkSession, root: str) -> DataFrame:
     three outputs are derived."""
     out = stored_dir(spark, root, "timesheet-status")
     measures = store_and_reload(T.report_measures(_entries(spark, root)), f"{out}/measures")
-    (T.person_hours_of(measures).write.mode("overwrite").partitionBy("category")
-     .parquet(f"{out}/per_person"))
+    replace_table(T.person_hours_of(measures), f"{out}/per_person", ["category"])
     replace_table(T.task_hours_of(measures).withColumn("hours", F.bround("hours", 2)),
                   f"{out}/per_task")
     return T.status_tiles(T.category_totals_of(measures))
 
 
+def timesheet_report_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in total and per category, for all entries, each person and each task."""
+    return T.measures_table(T.report_measures(_entries(spark, root)))
+
+
+def load_timesheet_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Load every delivered timesheet report into the stored hours table, and record
+    the reports that lack a task or duration column with the reason."""
+    out = stored_dir(spark, root, "timesheet-reports")
+    read = store_and_reload(read_timesheet_reports(read_table(spark, root, "timesheet_reports")), f"{out}/read")
+    replace_table(read.filter(F.col("refused").isNotNull()).select("path", F.col("refused").alias("reason")), f"{out}/refused")
+    return store_and_reload(read.filter(F.col("refused").isNull()).drop("refused"), f"{out}/hours")
+
+
 def fill_down_report_cells(spark: SparkSession, root: str) -> DataFrame:
     sheets = read_table(spark, root, "timesheets")
     return T.fill_down(sheets, ["klant", "project", "afdeling"], "source_file", "row_idx").select(

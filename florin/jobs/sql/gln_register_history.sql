@@ -1,18 +1,5 @@
 -- Periods of every registered GLN: each mutation holds until the GLN's next one, ended ones give no row.
-WITH m AS (
-    SELECT DISTINCT ON (source_file, row_idx) *, regexp_replace(regexp_replace(GLN_company_address_code, '^[\t\n\x0b\f\r\x{85}\p{Z}]+|[\t\n\x0b\f\r\x{85}\p{Z}]+$', '', 'g'), '\.0$', '') AS gln
-    FROM gln_mutations
-    WHERE contains(lower(regexp_extract(source_file, '[^/]*$')), 'bedrijfscodering_')
-       OR contains(lower(regexp_extract(source_file, '[^/]*$')), 'locatiecodering_')
-),
-w AS (
-    SELECT gln, change_date_time AS valid_from, arg_max(m, (file_modified, source_file, row_idx)) AS r
-    FROM m WHERE regexp_full_match(gln, '[0-9]{13}') GROUP BY gln, change_date_time
-),
-p AS (
-    SELECT gln, valid_from, lead(valid_from) OVER (PARTITION BY gln ORDER BY valid_from NULLS FIRST) AS valid_to, r
-    FROM w
-)
+-- include shared/register_periods.sql
 SELECT gln, valid_from, valid_to, r.source_file, r.row_idx, r.company_name
 FROM p
 WHERE coalesce(length(regexp_replace(r.expiry_date, '^[\t\n\x0b\f\r\x{85}\p{Z}]+|[\t\n\x0b\f\r\x{85}\p{Z}]+$', '', 'g')), 0) = 0

@@ -1,35 +1,22 @@
 -- Locations in the register at the end of each month, with those that joined and left since the month before.
-WITH f AS (
-    SELECT *, regexp_replace(regexp_replace(GLN_company_address_code, '^[\t\n\x0b\f\r\x{85}\p{Z}]+|[\t\n\x0b\f\r\x{85}\p{Z}]+$', '', 'g'), '\.0$', '') AS gln
-    FROM gln_mutations
-    WHERE contains(lower(regexp_extract(source_file, '[^/]*$')), 'bedrijfscodering_')
-       OR contains(lower(regexp_extract(source_file, '[^/]*$')), 'locatiecodering_')
-),
-w AS (
-    SELECT gln, change_date_time AS valid_from, arg_max(f, (file_modified, source_file, row_idx)) AS r
-    FROM f WHERE regexp_full_match(gln, '[0-9]{13}') GROUP BY gln, change_date_time
-),
-p AS (
-    SELECT gln, valid_from, lead(valid_from) OVER (PARTITION BY gln ORDER BY valid_from NULLS FIRST) AS valid_to, r
-    FROM w
-),
-months AS (
+-- include shared/register_periods.sql
+, months AS (
     SELECT unnest(generate_series(date_trunc('month', min(file_modified)) - INTERVAL 1 MONTH,
-                                  date_trunc('month', max(file_modified)), INTERVAL 1 MONTH)) AS m
-    FROM f
+                                  date_trunc('month', max(file_modified)), INTERVAL 1 MONTH)) AS month_start
+    FROM m
 ),
 active AS (
-    SELECT DISTINCT m, gln FROM months JOIN p
-      ON coalesce(valid_from, '') < strftime(m + INTERVAL 1 MONTH, '%Y%m')
-     AND (valid_to IS NULL OR valid_to >= strftime(m + INTERVAL 1 MONTH, '%Y%m'))
+    SELECT DISTINCT month_start, gln FROM months JOIN p
+      ON coalesce(valid_from, '') < strftime(month_start + INTERVAL 1 MONTH, '%Y%m')
+     AND (valid_to IS NULL OR valid_to >= strftime(month_start + INTERVAL 1 MONTH, '%Y%m'))
     WHERE coalesce(length(regexp_replace(r.expiry_date, '^[\t\n\x0b\f\r\x{85}\p{Z}]+|[\t\n\x0b\f\r\x{85}\p{Z}]+$', '', 'g')), 0) = 0
 ),
 changes AS (
-    SELECT coalesce(a.m, b.m + INTERVAL 1 MONTH) AS m, a.gln AS now, b.gln AS earlier
-    FROM active a FULL JOIN active b ON a.gln = b.gln AND a.m = b.m + INTERVAL 1 MONTH
+    SELECT coalesce(a.month_start, b.month_start + INTERVAL 1 MONTH) AS month_start, a.gln AS now, b.gln AS earlier
+    FROM active a FULL JOIN active b ON a.gln = b.gln AND a.month_start = b.month_start + INTERVAL 1 MONTH
 )
-SELECT strftime(months.m, '%Y-%m') AS month, count(now) AS active,
+SELECT strftime(months.month_start, '%Y-%m') AS month, count(now) AS active,
        count(now) FILTER (WHERE earlier IS NULL) AS joined, count(earlier) FILTER (WHERE now IS NULL) AS left_register
-FROM months LEFT JOIN changes ON changes.m = months.m
-WHERE months.m > (SELECT min(m) FROM months)
-GROUP BY months.m
+FROM months LEFT JOIN changes ON changes.month_start = months.month_start
+WHERE months.month_start > (SELECT min(month_start) FROM months)
+GROUP BY months.month_start

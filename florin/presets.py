@@ -113,3 +113,11 @@ TIMESHEET_CATEGORIES = {
 SICK_BANDS = (3.0, 5.0)          # sick %: below 3 green, below 5 amber, else red
 ADMIN_HOURS_BANDS = (200.0, 300.0)
 ADMIN_TASK = "Beheer"
+
+# Timesheet reports: rows before the headings, and the headings that each column may have, best first.
+REPORT_BANNER_ROWS = 8
+REPORT_ALIASES = {
+    "persoon": ("Persoon", "Medewerker", "Naam", "User", "Gebruiker"),
+    "taak": ("Taak",),
+    "duur": ("Duur",),
+}

@@ -114,3 +114,8 @@ def test_overlong_numbers_are_no_durations(spark):
     cells = [("9" * 40 + "h", "text"), ("9" * 33 + ":00:00", "time"), ("9" * 40 + " days 01:00:00", "timedelta")]
     df = spark.createDataFrame(cells, "d string, t string")
     assert [r[0] for r in df.select(duration_seconds("d", "t")).collect()] == [None] * 3
+
+
+def test_very_long_runs_of_durations(spark):
+    df = spark.createDataFrame([("1h" * 20000, "text"), ("1h" * 20000 + "x", "text"), ("9" * 50000, "text")], "d string, t string")
+    assert [r[0] for r in df.select(seconds_to_hours(duration_seconds("d", "t"))).collect()] == [20000.0, None, None]

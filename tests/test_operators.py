@@ -307,3 +307,32 @@ def test_cast_keys_lenient_and_strict(spark):
     assert cleaning.cast_keys(df, ["a"], strict=True).count() == 4
     with pytest.raises(Exception, match="not an integer key in b: abc"):
         cleaning.cast_keys(df, ["b"], strict=True).collect()
+
+
+def _mapped(spark, bricks):
+    """One product of a group with application 1, classified through its group's names alone."""
+    groups = spark.createDataFrame([(10600000, 1, "Rosa gallica", "Rosa", 77, "d"), (10600000, 1, "Tulipa", "Tulipa", 78, "d")],
+                                   "group_code bigint, gpc_application bigint, genusspecies_name string, genus_name string, "
+                                   "brick_code_through_group_code bigint, dutch_group_description string")
+    tables = [spark.createDataFrame([(1, 10600000, "p1", "Iris"), (2, 10600000, "none", "Iris"), (3, None, None, None)],
+                                    "product_id bigint, group_code bigint, plant_registration_number string, combined_product string"),
+              spark.createDataFrame([("p1", "G1", "S1")], "plant_registration_number string, genus_id string, species_id string"),
+              spark.createDataFrame([("G1", "Acer")], "genus_id string, latin_genus_name string"),
+              spark.createDataFrame([], "plant_registration_number string, species_id string, latin_species_name string"), groups]
+    return [*tables, spark.createDataFrame(bricks, "brick_code bigint, gpc_application bigint, genus_species string, match_on_x string, "
+                                                   "brick_description string")]
+
+
+def test_ambiguous_products_list_the_codes_of_the_winning_rule(spark):
+    bricks = [(9, 1, "Rosa gallica", "GS", "b"), (5, 1, "Tulipa", "GS", "b"), (5, 1, "Rosa gallica", "GS", "c"), (1, 1, "Rosa", "G", "b")]
+    got = {r.product_id: (r.matched_rule, r.brick_codes) for r in classify.ambiguous_products(*_mapped(spark, bricks)).collect()}
+    # Product 1 has a plant, so rule 2 wins with the codes of both names; product 2 has two default bricks.
+    assert got == {1: (2, [5, 9]), 2: (7, [77, 78])}
+
+
+def test_changed_bricks_need_another_code(spark):
+    old = classify.classify_products(*_mapped(spark, [(5, 1, "Tulipa", "GS", "b")]))
+    new = classify.classify_products(*_mapped(spark, [(5, 1, "Tulipa", "G", "b")]))
+    assert classify.changed_bricks(old, new).count() == 0    # the same code through another rule
+    other = classify.classify_products(*_mapped(spark, [(6, 1, "Tulipa", "GS", "b")]))
+    assert [tuple(r) for r in classify.changed_bricks(old, other).collect()] == [(1, 5, 2, 6, 2)]
