@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from florin.llm import backoff, boosting, decontamination, languages, main_text, packing, rules, simhash, token_files, toxicity
+from florin.llm import backoff, boosting, collocations, decontamination, languages, main_text, packing, rules, simhash, token_files, toxicity
 from florin.llm.storage import written
 from florin.llm.tokens import read_tokenizer
 from florin.tables import read_table
@@ -93,3 +93,8 @@ def stored_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = No
     encoder = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     files = token_files.write_tokens(read_table(spark, root, "documents"), encoder, end_id=0)
     return token_files.read_tokens(files).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language that occur 30 times or more."""
+    return collocations.collocations(read_table(spark, root, "documents"))
