@@ -5,10 +5,10 @@ one of the shards. So every shard is first mined completely at that lowered supp
 locally frequent phrases of all shards are united as candidates, and a further pass counts
 every candidate over all texts. The number of shards is fixed, whatever the size of the
 input, as more of them would lower the local support to one; a shard is mined by many
-tasks, which count their own texts first. Two-word phrases are mined before longer ones,
-which can only be frequent where all their two-word parts are.
+tasks, which count their own texts first. Words are mined first, then pairs of such words,
+then longer phrases, which can only be frequent where all their pairs are.
 
-Candidates travel as marks in a table of ``MARKS`` bits, so what is broadcast never grows.
+Candidates travel as marks in a table of fixed size, so what is broadcast never grows.
 Where two phrases share a mark, one more phrase is counted than needed; counts themselves
 are made from the phrases' texts and are exact.
 
@@ -28,12 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from florin.llm.marks import marked, marks_of
 from florin.llm.storage import written
 from florin.llm.words import Words, mixed, slices, split_words, word_hashes
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LONGEST = 4
-MARKS = 1 << 27
 _GRAMS_AT_ONCE = 1 << 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,12 +63,11 @@ class Phrases:
         return self._piece[:len(self.keys(size))] == self._piece[size - 1:] if len(self.keys(size)) else np.zeros(0, bool)
 
 
-def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return (marks[(keys >> np.uint64(43)).astype(np.int64)] >> ((keys >> np.uint64(37)) & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, shards: int, part: int = 0, known=None) -> np.ndarray:
+    """Marks of all phrases of the given sizes that reach their share of the support in any shard.
 
-
-def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, shards: int, pairs=None) -> np.ndarray:
-    """Marks of all phrases of the given sizes that reach their share of the support in any shard."""
+    Only phrases all of whose parts of ``part`` words are marked in ``known`` are looked at.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held = np.uint64(TaskContext.get().partitionId() % shards), []
@@ -79,14 +78,14 @@ def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, shards:
             held.clear()
             return pa.record_batch({"key": (found & ~np.uint64(255) | shard).view(np.int64), "times": times.astype(np.int64)})
 
-        for part in slices(batches, "text"):
-            phrases = Phrases(part)
+        for piece in slices(batches, "text"):
+            phrases = Phrases(piece)
             for size in sizes:
                 kept = phrases.whole(size)
-                if pairs is not None:
-                    both = marked(pairs.value, phrases.keys(2))
-                    for at in range(size - 1):
-                        kept &= both[at:at + len(kept)]
+                if part:
+                    parts = marked(known.value, phrases.keys(part))
+                    for at in range(size - part + 1):
+                        kept &= parts[at:at + len(kept)]
                 held.append(phrases.keys(size)[kept])
             if sum(map(len, held)) >= _GRAMS_AT_ONCE:
                 yield counted()
@@ -94,12 +93,7 @@ def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, shards:
 
     local = -(-support // shards)
     found = texts.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= local)
-    place = F.shiftrightunsigned("key", 43)
-    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 37) & 63 as int))")
-    rows = found.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    marks = np.zeros(MARKS // 64, np.uint64)
-    marks[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return marks
+    return marks_of(found)
 
 
 def _texts_of(words: Words, first: np.ndarray, size: int) -> pa.Array:
@@ -122,8 +116,12 @@ def phrase_counts(texts: DataFrame, support: int = 30, shards: int = 4) -> DataF
     """``lang``, ``phrase``, ``words`` and ``times`` of every phrase of one to four words that
     occurs ``support`` times; ``words`` 0 holds the number of all words of a language."""
     context = texts.sparkSession.sparkContext
-    pairs = context.broadcast(_candidates(texts, (1, 2), support, shards))
-    longer = context.broadcast(_candidates(texts, (3, 4), support, shards, pairs))
+    marks = _candidates(texts, (1,), support, shards)
+    for part, sizes in ((1, (2,)), (2, (3, 4))):
+        known = context.broadcast(marks)
+        marks |= _candidates(texts, sizes, support, shards, part, known)
+        known.unpersist()
+    marks = context.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 21):
@@ -131,7 +129,7 @@ def phrase_counts(texts: DataFrame, support: int = 30, shards: int = 4) -> DataF
             text = phrases.words.text_of()
             yield pa.record_batch({"lang": langs, "phrase": pa.array([""] * len(langs)), "words": pa.array([0] * len(langs), pa.int32()),
                                    "times": pa.array(phrases.words.counts(), pa.int64())})
-            for size, marks in ((1, pairs), (2, pairs), (3, longer), (4, longer)):
+            for size in range(1, LONGEST + 1):
                 at = np.flatnonzero(phrases.whole(size) & marked(marks.value, phrases.keys(size)))
                 _, first, times = np.unique(phrases.keys(size)[at], return_index=True, return_counts=True)
                 first = at[first]
@@ -180,6 +178,9 @@ def collocations(docs: DataFrame, support: int = 30, most: int = 2000, shards: i
     left = scored.join(covered, ["lang", "phrase"], "left").where(
         F.col("_longer").isNull() | (100 * _wide(F.col("_longer")) < 80 * _wide(F.col("a"))))
     order = Window.partitionBy("lang").orderBy(F.desc("_cut.score"), F.desc("a"), "phrase")
-    best = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # Phrases beyond the limit in a part of their language are beyond it in the whole, so no task ranks them all.
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(F.desc("_cut.score"), F.desc("a"), "phrase")
+    first = left.withColumn("_rank", F.row_number().over(parts)).where(F.col("_rank") <= most)
+    best = first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     total = counts.where("words = 0").select("lang", F.col("times").alias("n"))
     return best.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "_cut.l", "_cut.r", "n", "_cut.score")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from florin.llm import backoff, boosting, collocations, decontamination, languages, main_text, packing, rules, simhash, token_files, toxicity
+from florin.llm import backoff, boosting, collocations, decontamination, languages, main_text, packing, repeats, rules, simhash, token_files, toxicity
 from florin.llm.storage import written
 from florin.llm.tokens import read_tokenizer
 from florin.tables import read_table
@@ -98,3 +98,9 @@ def stored_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = No
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The strongest phrases of each language that occur 30 times or more."""
     return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats 400 bytes that begin anywhere else, and what stays without it."""
+    kept = repeats.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
