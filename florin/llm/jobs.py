@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from florin.llm import backoff, boosting, collocations, decontamination, languages, main_text, packing, repeats, rules, simhash, token_files, toxicity
+from florin.llm import backoff, boosting, collocations, decontamination, languages, main_text, negatives, packing, repeats, rules, simhash, token_files, toxicity
 from florin.llm.storage import written
 from florin.llm.tokens import read_tokenizer
 from florin.tables import read_table
@@ -104,3 +104,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats 400 bytes that begin anywhere else, and what stays without it."""
     kept = repeats.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for one in a hundred vectors, with the label of one in seven moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(read_table(spark, root, "embeddings"), F.col("id") % 100 == 0, moved)
