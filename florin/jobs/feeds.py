@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from florin import presets as P
 from florin.operators import history, register
 from florin.plans import feeds
-from florin.session import shared_dir, stored_dir
+from florin.session import shared_dir, stored_dir, today
+from florin.sinks.files import write_batches
 from florin.sinks.tables import current_table, replace_table, store_and_reload
 from florin.sources.deliveries import discover_files as _discover, select_daily_drop as _drop
 from florin.tables import read_table
@@ -23,14 +24,22 @@ def _mutations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "gln_mutations")
 
 
-def clean_companies(spark: SparkSession, root: str) -> DataFrame:
-    """Clean company rows, deliver them (all 26 columns per file) with their
-    violations and input checks stored beside them; returns the cleaned rows."""
+def _deliver(rows: DataFrame, out: str, run_date: str | None, *parts: str) -> None:
+    """Separate delivery files for each feed file, under the day of the run; other days stay."""
+    batch = F.regexp_replace("source_file", "[^A-Za-z0-9._-]+", "-").alias("batch")
+    write_batches(rows.select(batch, *parts, "row_idx", *P.FEED_COLUMNS), f"{out}/files/{run_date or today()}",
+                  ("batch", *parts), "row_idx", P.MAX_ROWS_PER_FILE)
+
+
+def clean_companies(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """Clean company rows and deliver them, all 26 columns in files of their own for each
+    feed file, with violations and input checks stored beside them; returns the cleaned rows."""
     out = stored_dir(spark, root, "company-delivery")
     # The de-duplicated input feeds six outputs: shuffle it once and keep it.
     rows = store_and_reload(feeds.company_rows(_mutations(spark, root)), f"{out}/input")
     cleaned = feeds.clean_companies(rows)
     stored = store_and_reload(cleaned.select("source_file", "row_idx", *P.FEED_COLUMNS), f"{out}/rows")
+    _deliver(stored, out, run_date)
     replace_table(feeds.company_violations(cleaned), f"{out}/violations")
     replace_table(feeds.delimiter_cells(rows), f"{out}/delimiter_cells")
     replace_table(feeds.required_address(rows), f"{out}/required_address")
@@ -60,13 +69,13 @@ def find_duplicate_registrations(spark: SparkSession, root: str) -> DataFrame:
     return feeds.duplicate_registrations(feeds.company_rows(_mutations(spark, root)))
 
 
-def clean_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Clean location rows; deliver active and ended rows as separate files per
-    batch with the violations beside them; returns the cleaned rows."""
+def clean_locations(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """Clean location rows; deliver active and ended rows as separate files for each
+    feed file with the violations beside them; returns the cleaned rows."""
     out = stored_dir(spark, root, "location-delivery")
     cleaned = feeds.clean_locations(feeds.location_rows(_mutations(spark, root)))
-    stored = store_and_reload(cleaned.select("source_file", "row_idx", *P.FEED_COLUMNS, "status"),
-                              f"{out}/rows", partition_by=["status"])
+    stored = store_and_reload(cleaned.select("source_file", "row_idx", *P.FEED_COLUMNS, "status"), f"{out}/rows")
+    _deliver(stored, out, run_date, "status")
     replace_table(feeds.location_violations(stored), f"{out}/violations")
     return stored.select(*LOCATION_OUT)
 

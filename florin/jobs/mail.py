@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from florin import presets as P
 from florin.plans import feeds
 from florin.plans import mail_feeds as M
-from florin.session import stored_dir
+from florin.session import stored_dir, today
+from florin.sinks.files import write_batches
 from florin.sinks.tables import replace_table, store_and_reload
 from florin.sources import feeds as feed_sources
 from florin.sources import mail
@@ -57,15 +58,13 @@ def _veiling_batches(spark: SparkSession, root: str) -> DataFrame:
     return M.cleaned_veiling_batches(M.parsed_veiling(_messages(spark, root)))
 
 
-def clean_gln_mutations(spark: SparkSession, root: str) -> DataFrame:
-    """Clean every veiling file; write a dated ';' snapshot per batch (each part
-    at most 65,535 rows), the removed ids and the violations; return kept rows."""
+def clean_gln_mutations(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """Clean every veiling file; write a ';' snapshot of each batch under the day of the run
+    (files of at most 65,535 rows), the removed ids and the violations; return kept rows."""
     batches = _veiling_batches(spark, root)
     out = stored_dir(spark, root, "veiling-clean")
     stored = store_and_reload(batches, f"{out}/batches")
-    (M.veiling_wide(stored).write.mode("overwrite").partitionBy("message_id")
-     .option("maxRecordsPerFile", P.MAX_ROWS_PER_FILE)
-     .option("header", True).option("sep", ";").csv(f"{out}/snapshots"))
+    write_batches(M.veiling_wide(stored), f"{out}/snapshots/{run_date or today()}", ("message_id",), "row_no", P.MAX_ROWS_PER_FILE)
     replace_table(M.veiling_removed_ids(stored), f"{out}/removed_ids")
     replace_table(M.veiling_violations(stored), f"{out}/violations")
     return M.veiling_kept(stored)

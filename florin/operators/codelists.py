@@ -4,7 +4,7 @@ Hierarchy lists come from the trailing zeros of 8-digit group codes
 (segment x000000, family xx0000, class xxxx00); the brick list from the
 brick mapping; the colour list from attribute values whose attribute type
 mentions colour. Exports are ``;``-joined lines without header or quoting,
-escaping by backslash, written as text, one folder per list.
+escaping by backslash.
 """
 
 from __future__ import annotations
@@ -73,8 +73,3 @@ def export_lines(code_list: DataFrame, number_col: str = "code_list_id") -> Data
 
 def export_file_name(number: Column, run_date: str) -> Column:
     return F.concat(F.lit("C"), number.cast("string"), F.lit(f"_{run_date}.txt"))
-
-
-def write_exports(lines: DataFrame, out_dir: str) -> None:
-    """One folder per list file name, holding its lines as plain text."""
-    lines.select("file", "line").write.mode("overwrite").partitionBy("file").text(out_dir)

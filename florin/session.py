@@ -8,6 +8,7 @@ requester, a hot product group) instead of sending them to one task.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import tempfile
 import uuid
@@ -70,3 +71,8 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def stored_dir(spark: SparkSession, root: str, name: str) -> str:
     """The lasting folder of a job's results on the tables under ``root``; each run replaces them."""
     return f"{shared_dir(spark)}/tables/{re.sub(r'[^A-Za-z0-9.]+', '-', root).strip('-')}/{name}"
+
+
+def today() -> str:
+    """The current day in UTC as yyyyMMdd, the date of runs that name none."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d")
