@@ -2,7 +2,9 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides each block by
 itself: blocks within menus, headers, footers, forms, adverts and the like, and blocks
-made of links, are boilerplate; long blocks with many stop words are text. Short blocks,
+made of links, are boilerplate; long blocks with many stop words are text. A compound name such
+as ``no-sidebar`` may also describe a layout: it marks no part that holds most of this text and all
+of it that lies in articles. Short blocks,
 and long ones without stop words, stay open. In the second pass an open block takes the
 label of its nearest decided neighbours in the same part of the page (an article, say);
 where both sides disagree or nothing near is decided, blocks of an article or of the
@@ -15,6 +17,7 @@ end with the page, and unknown character references stay as they are.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -50,23 +53,26 @@ LONG_CHARS, STOP_SHARE, LINK_SHARE = 70, 0.2, 0.5
 
 
 class _Blocks(HTMLParser):
-    """Collects (part, text, characters in links, boilerplate part) for each block in page order."""
+    """Collects (part, text, characters in links, boilerplate part, wrappers) for each block in page order.
+
+    ``wrappers`` numbers the elements around it whose compound names hold a word of ``MARKS``.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, str, int, bool]] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, hidden, boilerplate, part
+        self.blocks: list[tuple[int, str, int, bool, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, bool, int, tuple[int, ...]]] = []  # tag, hidden, boilerplate, part, wrappers
         self.texts: list[str] = []
-        self.linked = self.links = self.parts = 0
+        self.linked = self.links = self.parts = self.wrappers = 0
 
-    def _state(self) -> tuple[bool, bool, int]:
-        return self.open[-1][1:] if self.open else (False, False, 0)
+    def _state(self) -> tuple[bool, bool, int, tuple[int, ...]]:
+        return self.open[-1][1:] if self.open else (False, False, 0, ())
 
     def end_block(self) -> None:
         text = " ".join("".join(self.texts).split())
         if text:
-            _, boilerplate, part = self._state()
-            self.blocks.append((part, text, self.linked, boilerplate))
+            _, boilerplate, part, wrappers = self._state()
+            self.blocks.append((part, text, self.linked, boilerplate, wrappers))
         self.texts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,15 +84,21 @@ class _Blocks(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        hidden, boilerplate, part = self._state()
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().replace("_", " ").replace("-", " ").split()
+        hidden, boilerplate, part, wrappers = self._state()
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         if tag in MAIN:
             self.parts += 1
             part = self.parts
         self.links += tag == "a"
         # what an article calls its header is its title; elsewhere a header is a menu
-        aside = tag in ASIDE and not (tag == "header" and part) or not MARKS.isdisjoint(names) and tag not in ("html", "body")
-        self.open.append((tag, hidden or tag in HIDDEN, boilerplate or aside, part))
+        aside = tag in ASIDE and not (tag == "header" and part)
+        if names and tag not in ("html", "body"):
+            if not MARKS.isdisjoint(names.split()):
+                aside = True
+            elif not MARKS.isdisjoint(names.replace("_", " ").replace("-", " ").split()):
+                self.wrappers += 1
+                wrappers = (*wrappers, self.wrappers)
+        self.open.append((tag, hidden or tag in HIDDEN, boilerplate or aside, part, wrappers))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -123,11 +135,13 @@ def extract(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.blocks
-    first = [_decided(text, linked, boilerplate) for _, text, linked, boilerplate in blocks]
+    first = [_decided(text, linked, boilerplate) for _, text, linked, boilerplate, _ in blocks]
+    layouts = _layouts(blocks, first)
+    first = [own if layouts.issuperset(wrappers) else False for (*_, wrappers), own in zip(blocks, first)]
     before, after = _nearest(blocks, first), _nearest(blocks[::-1], first[::-1])[::-1]
     inside, outside = (sum(len(text) for (part, text, *_), own in zip(blocks, first) if own and bool(part) is main) for main in (True, False))
     kept = []
-    for (part, text, _, _), own, left, right in zip(blocks, first, before, after):
+    for (part, text, *_), own, left, right in zip(blocks, first, before, after):
         near = {x for x in (left, right) if x is not None}
         if own is None:
             own = near.pop() if len(near) == 1 else bool(part)
@@ -136,6 +150,19 @@ def extract(html: str | None) -> str:
     return "\n\n".join(kept)
 
 
+def _layouts(blocks: list[tuple], labels: list[bool | None]) -> set[int]:
+    """Wrappers that hold all accepted text of articles or a main part, and most of what lies in no other wrapper."""
+    accepted = [(part, len(text), wrappers) for (part, text, _, _, wrappers), label in zip(blocks, labels) if label]
+    articles = [set(wrappers) for part, _, wrappers in accepted if part]
+    around = set.intersection(*articles) if articles else {n for *_, wrappers in blocks for n in wrappers}
+    held, total = Counter(), 0
+    for _, size, wrappers in accepted:
+        if around.issuperset(wrappers):
+            total += size
+            held.update(dict.fromkeys(wrappers, size))
+    return {n for n in around if 2 * held[n] > total}
+
+
 def _nearest(blocks: list[tuple], labels: list[bool | None]) -> list[bool | None]:
     """For each block, the label of the last decided block before it in its part of the page."""
     last: dict[int, bool] = {}

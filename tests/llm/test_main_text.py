@@ -1,3 +1,5 @@
+import pytest
+
 from florin.llm.main_text import add_main_text, extract
 
 LONG = "The article says that it is in the interest of all to read what was written by the people of the town."
@@ -31,3 +33,12 @@ def test_odd_pages(spark):
     got = {r.page_id: r.text for r in add_main_text(pages).collect()}
     assert got == {1: "", None: "x" + "\n\ny" * 3000}
     assert add_main_text(pages.limit(0)).columns == ["page_id", "text"]
+
+
+@pytest.mark.parametrize("layout", ['class="layout has-sidebar"', 'class="no-sidebar"', 'id="page" class="ad-free"', 'class="post social-media-guide"'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_of_layouts_hide_no_article(layout, tag):
+    inner = f'<nav>{LONG}</nav><{tag}><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></{tag}><div class="site-footer">{LONG}</div>'
+    comments = f'<div class="comment-list">{f"<p>{LONG}</p>" * 9}</div>' if tag == "article" else ""
+    assert extract(f"<body><div {layout}>{inner}</div>{comments}</body>").endswith(f"{LONG}\n\n{LONG}")
+    assert extract(f"<body><div {layout}>{inner}</div>{comments}</body>").count(LONG) == 2
