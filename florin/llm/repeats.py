@@ -33,7 +33,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from florin.llm.marks import marked, marks_of
 from florin.llm.storage import written
-from florin.llm.words import SpanHashes, Words, slices, text_bytes
+from florin.llm.words import SpanHashes, Words, mixed, slices, text_bytes
 
 WINDOW = 400
 #: Bytes of an anchor's core, at first and for a closer look. It has WINDOW - core + 1 strings at most.
@@ -81,7 +81,8 @@ def anchors(texts: pa.Array, core: int = CORE) -> Iterator[Anchors]:
         first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))))
         last = np.append(first[1:], len(start)) - 1
         begin = base - bounds[text[first]]
-        yield Anchors(cores[anchor[first]], hashes(start[first], start[last] + WINDOW), text[first],
+        # Anchors have small hashes; mixed once more, they are spread evenly again.
+        yield Anchors(mixed(cores[anchor[first]]), hashes(start[first], start[last] + WINDOW), text[first],
                       start[first] + begin, start[last] + begin)
 
 
