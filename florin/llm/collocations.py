@@ -5,8 +5,8 @@ one of the shards. So every shard is first mined completely at that lowered supp
 locally frequent phrases of all shards are united as candidates, and a further pass counts
 every candidate over all texts. The number of shards is fixed, whatever the size of the
 input, as more of them would lower the local support to one; a shard is mined by many
-tasks, which count their own texts first. Words are mined first, then pairs of such words,
-then longer phrases, which can only be frequent where all their pairs are.
+tasks, which count their own texts first. Words and pairs are mined before longer phrases,
+which can only be frequent where all their pairs are.
 
 Candidates travel as marks in a table of fixed size, so what is broadcast never grows.
 Where two phrases share a mark, one more phrase is counted than needed; counts themselves
@@ -63,10 +63,10 @@ class Phrases:
         return self._piece[:len(self.keys(size))] == self._piece[size - 1:] if len(self.keys(size)) else np.zeros(0, bool)
 
 
-def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, shards: int, part: int = 0, known=None) -> np.ndarray:
+def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, shards: int, pairs=None) -> np.ndarray:
     """Marks of all phrases of the given sizes that reach their share of the support in any shard.
 
-    Only phrases all of whose parts of ``part`` words are marked in ``known`` are looked at.
+    If ``pairs`` are given, only phrases all of whose pairs are marked there are looked at.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +82,10 @@ def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, shards:
             phrases = Phrases(piece)
             for size in sizes:
                 kept = phrases.whole(size)
-                if part:
-                    parts = marked(known.value, phrases.keys(part))
-                    for at in range(size - part + 1):
-                        kept &= parts[at:at + len(kept)]
+                if pairs is not None:
+                    known = marked(pairs.value, phrases.keys(2))
+                    for at in range(size - 1):
+                        kept &= known[at:at + len(kept)]
                 held.append(phrases.keys(size)[kept])
             if sum(map(len, held)) >= _GRAMS_AT_ONCE:
                 yield counted()
@@ -112,16 +112,12 @@ def _texts_of(words: Words, first: np.ndarray, size: int) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(out[keep])).cast(pa.string())
 
 
-def phrase_counts(texts: DataFrame, support: int = 30, shards: int = 4) -> DataFrame:
+def phrase_counts(texts: DataFrame, support: int = 30, shards: int = 2) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``times`` of every phrase of one to four words that
     occurs ``support`` times; ``words`` 0 holds the number of all words of a language."""
     context = texts.sparkSession.sparkContext
-    marks = _candidates(texts, (1,), support, shards)
-    for part, sizes in ((1, (2,)), (2, (3, 4))):
-        known = context.broadcast(marks)
-        marks |= _candidates(texts, sizes, support, shards, part, known)
-        known.unpersist()
-    marks = context.broadcast(marks)
+    short = _candidates(texts, (1, 2), support, shards)
+    marks = context.broadcast(short | _candidates(texts, (3, 4), support, shards, context.broadcast(short)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 21):
@@ -150,7 +146,7 @@ def _wide(number: Column) -> Column:
     return number.cast("decimal(28,0)")
 
 
-def collocations(docs: DataFrame, support: int = 30, most: int = 2000, shards: int = 4,
+def collocations(docs: DataFrame, support: int = 30, most: int = 2000, shards: int = 2,
                  text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """The ``most`` strongest phrases of two to four words of each language, by ``rank``.
 
