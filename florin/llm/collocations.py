@@ -34,7 +34,7 @@ from florin.llm.words import Words, mixed, slices, split_words, word_hashes
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LONGEST = 4
-_GRAMS_AT_ONCE = 1 << 22
+_GRAMS_AT_ONCE, _ROWS_AT_ONCE = 1 << 21, 1 << 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,11 +72,13 @@ def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, shards:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held = np.uint64(TaskContext.get().partitionId() % shards), []
 
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             # The low bits of a key make room for the shard.
             found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
             held.clear()
-            return pa.record_batch({"key": (found & ~np.uint64(255) | shard).view(np.int64), "times": times.astype(np.int64)})
+            found = (found & ~np.uint64(255) | shard).view(np.int64)
+            for at in range(0, len(found), _ROWS_AT_ONCE):
+                yield pa.record_batch({"key": found[at:at + _ROWS_AT_ONCE], "times": times[at:at + _ROWS_AT_ONCE].astype(np.int64)})
 
         for piece in slices(batches, "text"):
             phrases = Phrases(piece)
@@ -88,8 +90,8 @@ def _candidates(texts: DataFrame, sizes: tuple[int, ...], support: int, shards:
                         kept &= known[at:at + len(kept)]
                 held.append(phrases.keys(size)[kept])
             if sum(map(len, held)) >= _GRAMS_AT_ONCE:
-                yield counted()
-        yield counted()
+                yield from counted()
+        yield from counted()
 
     local = -(-support // shards)
     found = texts.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= local)
