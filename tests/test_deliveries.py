@@ -24,7 +24,7 @@ def test_locations_are_delivered_by_feed_file_and_status(spark, sf001):
         assert stored.select("batch", "status").distinct().count() == first.select("source_file", "status").distinct().count()
 
 
-def test_lists_are_plain_text_files_of_their_day(spark, sf001):
+def test_lists_are_plain_text_files_of_their_day(spark, sf0001):
     lines = codelists.export_code_lists(spark, sf0001, "20240101")
     codelists.export_code_lists(spark, sf0001, "20240102")
     out = stored_dir(spark, sf0001, "code-list-export") + "/files"
