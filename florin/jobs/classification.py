@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florin.operators import classify as C
+from florin.operators.references import broken_references
+from florin.operators.suggestions import product_keys, suggest_bricks
 from florin.session import stored_dir
 from florin.sinks.tables import replace_table, store_and_reload
 from florin.sources.registry_files import read_registry_table
@@ -63,6 +65,32 @@ def mapping_change_impact(spark: SparkSession, root: str) -> DataFrame:
     return C.changed_bricks(old, new)
 
 
+def suggest_missing_bricks(spark: SparkSession, root: str) -> DataFrame:
+    """Bricks for the products that only the group-code range could place, learnt from all others.
+
+    One example in ten is held out: it gets a suggestion too, and the share of these that
+    name the product's own brick is stored as a report beside the suggestions.
+    """
+    products, plants, genera, species, groups, bricks = _inputs(spark, root)
+    out = stored_dir(spark, root, "brick-suggestions")
+    classified = store_and_reload(C.classify_products(products, plants, genera, species, groups, bricks), f"{out}/classified")
+    keys = store_and_reload(product_keys(products, plants, genera, species, groups), f"{out}/keys")
+    settled, tenth = F.col("matched_rule") < 8, F.col("product_id") % 10 == 0
+    suggested = suggest_bricks(keys, classified.where(settled & ~tenth).select("product_id", "brick_code"))
+    asked = classified.where(~settled | tenth).select("product_id", "brick_code", settled.alias("held_out"))
+    suggestions = store_and_reload(asked.join(suggested, "product_id"), f"{out}/suggestions")
+    right = F.coalesce(F.col("suggested_brick") == F.col("brick_code"), F.lit(False)).cast("int")
+    replace_table(suggestions.where("held_out").agg(F.count("*").alias("held_out"), F.sum(right).alias("right"), F.avg(right).alias("share")),
+                  f"{out}/accuracy")
+    return suggestions.select("product_id", "held_out", "suggested_brick", "confidence")
+
+
+def broken_code_references(spark: SparkSession, root: str) -> DataFrame:
+    """Codes that products and plants refer to but no code list holds."""
+    products, plants, genera, species, groups, _ = _inputs(spark, root)
+    return broken_references(products, plants, genera, species, groups)
+
+
 PRODUCT_COLUMNS = ("product_id", "group_code", "plant_registration_number", "combined_product")
 #: Kinds of delivered registry files, the tables they hold, and the columns taken from them.
 MAPPING_FILES = {
