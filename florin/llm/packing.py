@@ -4,9 +4,10 @@ Documents longer than a sequence are cut; all pieces then count only by their le
 histogram of lengths, at most one number for each possible length, is what the driver
 sees. Over it stands the configuration linear program: one variable for each way to fill
 a sequence. Multiplicative weights solve it: lengths that lag behind become dearer, and a
-knapsack dynamic program finds the dearest filling. The solution is rounded down, and what
-is left is packed best-fit, many equal sequences at a time. Executors then look up their
-pieces' places by length and by number among the pieces of that length.
+knapsack dynamic program finds the dearest fillings, which are used a whole number of
+times. The twentieth of the tokens that is left is packed best-fit, many equal sequences at
+a time. Executors then look up their pieces' places by length and by number among the
+pieces of that length.
 
 Null and empty texts have only their end token. Repeated rows are packed separately.
 Columns besides those named are ignored.
@@ -66,40 +67,59 @@ def token_pieces(docs: DataFrame, encoder: TokenEncoder, end_id: int, size: int,
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(cut, schema)
 
 
-def dearest_filling(prices: np.ndarray, lengths: np.ndarray, size: int) -> dict[int, int]:
-    """The filling of one sequence with the highest total price, by dynamic programming over its size."""
-    best, chosen = np.zeros(size + 1), np.full(size + 1, -1)
-    fitting = np.searchsorted(lengths, np.arange(size + 1), "right")
-    for room in range(int(lengths[0]), size + 1):
-        value = prices[:fitting[room]] + best[room - lengths[:fitting[room]]]
-        chosen[room] = len(value) - 1 - value[::-1].argmax()  # of equal fillings, that with the longest pieces
-        best[room] = value[chosen[room]]
-    out: Counter[int] = Counter()
-    room = size
-    while chosen[room] >= 0:
-        out[int(chosen[room])] += 1
-        room -= int(lengths[chosen[room]])
-    return out
-
-
-def solve_configurations(histogram: dict[int, int], size: int, rounds: int = 100, step: float = 0.5, eagerness: float = 5.0) -> list[Filling]:
-    """Fractional fillings by multiplicative weights, rounded down so that no length is used up twice."""
-    lengths = np.array(sorted(histogram))
-    if not len(lengths):
+class Prices:
+    """The dearest fillings of every room up to ``size``, by dynamic programming over the rooms.
+
+    Among fillings that are worth about the same, chance decides for each room, so that
+    different rooms are filled with different lengths.
+    """
+
+    def __init__(self, prices: np.ndarray, lengths: np.ndarray, size: int, chance: np.random.Generator, about: float = 1.0):
+        self.lengths, self.size = lengths, size
+        self.best, self.chosen = np.zeros(size + 1), np.full(size + 1, -1)
+        fitting = np.searchsorted(lengths, np.arange(size + 1), "right")
+        extra, begins = chance.random(size + len(lengths)) * about, chance.integers(0, size, size + 1)
+        for room in range(int(lengths[0]), size + 1):
+            value = prices[:fitting[room]] + self.best[room - lengths[:fitting[room]]]
+            self.chosen[room] = k = (value + extra[begins[room]:begins[room] + len(value)]).argmax()
+            self.best[room] = value[k]
+
+    def filling(self, first: int | None = None) -> tuple[Counter[int], int]:
+        """The pieces of a dear filling, by number of their length, and the room left; with a given first piece if asked."""
+        pieces, room = Counter(() if first is None else (first,)), self.size - (0 if first is None else int(self.lengths[first]))
+        while self.chosen[room] >= 0:
+            pieces[int(self.chosen[room])] += 1
+            room -= int(self.lengths[self.chosen[room]])
+        return pieces, room
+
+
+def solve_configurations(histogram: dict[int, int], size: int, tolerance: float = 0.05, eagerness: float = 0.001) -> list[Filling]:
+    """Fillings in whole numbers that hold all but about ``tolerance`` of the tokens.
+
+    Every round sets prices anew: a length is worth its tokens, times a weight that falls
+    with the share of its pieces already placed. For each length, the dearest filling that
+    holds it is then used as often as pieces are left, if it is as full as the dearest of
+    all. Rounds end within the tolerance, or after ten in a row that each place less than a
+    thousandth of the tokens left, as when no lengths fit together.
+    """
+    if not histogram:
         return []
-    there = np.array([histogram[n] for n in lengths], float)
-    used, amounts = np.zeros(len(lengths)), Counter()
-    for _ in range(rounds):
-        prices = np.where(there - used >= 1, lengths * np.exp(-eagerness * used / there), 0)
-        filling = dearest_filling(prices, lengths, size)
-        kinds, numbers = np.array(list(filling)), np.array(list(filling.values()))
-        share = ((there - used)[kinds] / numbers).min()
-        amount = max(step * share, min(1.0, share))
-        if amount < 1e-6:
-            break
-        used[kinds] += amount * numbers
-        amounts[tuple(sorted(filling.items()))] += amount
-    return [Filling(int(x + 1e-9), {int(lengths[k]): n for k, n in filling}) for filling, x in amounts.items() if x + 1e-9 >= 1]
+    lengths = np.array(sorted(histogram))
+    there = np.array([histogram[n] for n in lengths.tolist()])
+    left, amounts, chance, idle = there.copy(), Counter(), np.random.default_rng(1), 0
+    while (before := int(left @ lengths)) > tolerance * int(there @ lengths) and idle < 10:
+        some = np.flatnonzero(left)
+        prices = Prices(lengths[some] * np.exp(-eagerness * (1 - left[some] / there[some])), lengths[some], size, chance)
+        _, least_room = prices.filling()
+        for first in reversed(range(len(some))):
+            pieces, room = prices.filling(first)
+            times = min(int(left[some[k]]) // n for k, n in pieces.items()) if room <= least_room else 0
+            if times:
+                for k, n in pieces.items():
+                    left[some[k]] -= times * n
+                amounts[tuple(sorted((int(lengths[some[k]]), n) for k, n in pieces.items()))] += times
+        idle = idle + 1 if before - int(left @ lengths) < before / 1000 else 0
+    return [Filling(times, dict(pieces)) for pieces, times in amounts.items()]
 
 
 def pack_rest(histogram: dict[int, int], size: int) -> list[Filling]:
@@ -140,13 +160,11 @@ def plan_sequences(histogram: dict[int, int], size: int) -> list[Filling]:
     """Fillings that hold exactly the pieces of the histogram."""
     whole = [Filling(n, {length: 1}) for length, n in histogram.items() if length == size]
     rest = Counter({length: n for length, n in histogram.items() if length != size})
-    solved, plans = solve_configurations(rest, size), []
-    # fillings that are used few times leave lengths that fit badly, so rounding them down to none can be better
-    for fewest in (1, 2, 4, 16):
-        chosen, left = [f for f in solved if f.sequences >= fewest], rest.copy()
-        for filling in chosen:
-            left.subtract({length: n * filling.sequences for length, n in filling.pieces.items()})
-        plans.append(chosen + pack_rest({length: n for length, n in left.items() if n}, size))
+    solved, left = solve_configurations(rest, size), rest.copy()
+    for filling in solved:
+        left.subtract({length: n * filling.sequences for length, n in filling.pieces.items()})
+    # with few pieces, best fit alone can need a sequence less
+    plans = [solved + pack_rest(+left, size), pack_rest(rest, size)]
     return whole + min(plans, key=lambda plan: sum(f.sequences for f in plan))
 
 

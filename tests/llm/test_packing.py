@@ -1,8 +1,10 @@
+import itertools
 import os
 import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -43,6 +45,31 @@ def test_plans_hold_every_piece_and_waste_little(histogram):
     assert sum(f.sequences for f in plan) <= least * 1.01 + 1
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_dearest_fillings_equal_those_of_a_full_search(seed):
+    chance = np.random.default_rng(seed)
+    lengths = np.sort(chance.choice(np.arange(3, 20), 5, replace=False))
+    worth = chance.random(5) * lengths
+    prices = packing.Prices(worth, lengths, 40, chance, about=0.0)
+    fillings = [n for n in itertools.product(*(range(40 // int(k) + 1) for k in lengths)) if lengths @ n <= 40]
+    assert prices.best[40] == pytest.approx(max(worth @ n for n in fillings))
+    for first in range(5):
+        pieces, room = prices.filling(first)
+        assert room == 40 - sum(lengths[k] * n for k, n in pieces.items()) >= 0 and pieces[first]
+        assert sum(worth[k] * n for k, n in pieces.items()) == pytest.approx(max(worth @ n for n in fillings if n[first]))
+
+
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_the_program_places_nearly_all_tokens(copies):
+    chance = np.random.default_rng(3)
+    lengths, counts = np.unique(np.minimum(chance.lognormal(5.5, 0.9, 10_000).astype(int) + 5, 1023), return_counts=True)
+    histogram = dict(zip(lengths.tolist(), (counts * copies).tolist()))
+    tokens = sum(length * n for length, n in histogram.items())
+    placed = sum(f.sequences * length * n for f in packing.solve_configurations(histogram, 1024) for length, n in f.pieces.items())
+    assert placed >= 0.95 * tokens
+    assert sum(f.sequences for f in packing.plan_sequences(histogram, 1024)) <= tokens / 1024 * 1.001 + 1
+
+
 def test_sequences_are_filled_without_gaps(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "lang")
     odd = spark.createDataFrame([(None, None, "x"), (1, "", "x"), (1, "word " * 9000, "x")], docs.schema)
