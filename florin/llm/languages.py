@@ -27,8 +27,8 @@ from florin.llm.words import SpanHashes, Words, slices, split_words, word_hashes
 #: Texts learned from, at most about so many over all languages, and the longest of them in characters.
 SAMPLE_ROWS, SAMPLE_CHARS = 4_000, 30_000
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
-#: Words are scored in parts of so many bytes.
-PART = 48
+#: Longer words, in bytes, are learned from in parts of this size, and scored whole but step by step.
+PART = 40
 OTHER_BYTE = 1e-7
 _WORD_START = "▁"
 
@@ -114,6 +114,37 @@ class _Lattice:
         return np.column_stack([np.bincount(piece, column, len(chances)) for column in use.T])
 
 
+def _long_words(words: Words, hashes: SpanHashes, chosen: np.ndarray, model: Model) -> np.ndarray:
+    """Log-likelihoods of words of any length, in steps of ``PART`` bytes.
+
+    The values of the last places go on to the next step, relative to the very last one, so
+    pieces may lie across steps and no chance becomes too small for a number.
+    """
+    begins, sizes, longest = words.begins[chosen], (words.ends - words.begins)[chosen], max(1, model.longest)
+    values = np.zeros((longest + PART, len(chosen), len(model.languages)))
+    values[longest - 1] = 1
+    scale, out = np.zeros(values.shape[1:]), np.zeros(values.shape[1:])
+    for at in range(0, int(sizes.max(initial=0)), PART):
+        ends = at + 1 + np.arange(PART)
+        pieces = np.full((longest, len(chosen), PART), len(model.keys))
+        for size in range(1, longest + 1):
+            row, column = np.nonzero((ends >= size) & (ends <= sizes[:, None]))
+            start = begins[row] + ends[column] - size
+            key = hashes(start, start + size) + (ends[column] == size).astype(np.uint64)
+            place = np.minimum(np.searchsorted(model.keys, key), len(model.keys) - 1)
+            pieces[size - 1, row, column] = np.where(model.keys[place] == key, place, len(model.keys))
+        for n, found in enumerate((pieces < len(model.keys)).any(axis=1).T):
+            values[longest + n] = values[longest + n - 1] * OTHER_BYTE
+            for size in np.flatnonzero(found) + 1:
+                values[longest + n] += values[longest + n - size] * model.chances[pieces[size - 1, :, n]]
+        ended = np.flatnonzero((sizes > at) & (sizes <= at + PART))
+        out[ended] = np.log(values[longest - 1 + sizes[ended] - at, ended]) + scale[ended]
+        last = values[-1].copy()
+        values[:longest] = values[PART:] / last
+        scale += np.log(last)
+    return out
+
+
 def _parts(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Words cut into parts of at most ``PART`` bytes, and the text of each part."""
     words = split_words(texts, NO_LETTERS)
@@ -158,11 +189,16 @@ def fit_model(texts: pa.Array, languages: list[str], keys: np.ndarray, longest:
 
 def scored(texts: pa.Array, model: Model) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text, and its chance among the learned ones."""
-    words, text_of = _parts(texts)
+    words = split_words(texts, NO_LETTERS)
+    text_of = words.text_of()
     different, which = _different(words)
     likelihood = np.zeros((len(different.begins), len(model.languages)))
     hashes = SpanHashes(different)
     for chosen in _batches(different):
+        long = (different.ends - different.begins)[chosen] > PART
+        for some in np.array_split(chosen[long], -(-int(long.sum()) // 256) or 1):
+            likelihood[some] = _long_words(different, hashes, some, model)
+        chosen = chosen[~long]
         lattice = _Lattice(different, hashes, chosen, model.keys, model.longest)
         likelihood[chosen] = np.log(lattice.forward(model.chances)[lattice.sizes, np.arange(len(chosen))])
     sums = np.column_stack([np.bincount(text_of, column, len(texts)) for column in likelihood[which].T])

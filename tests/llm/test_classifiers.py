@@ -1,11 +1,13 @@
 import itertools
 import os
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from florin.llm import boosting, languages, toxicity
+from florin.llm.words import split_words
 
 
 def tables(spark, root):
@@ -59,6 +61,37 @@ def test_segmentations_are_summed():
     assert np.isclose(lattice.forward(chances)[3, 0, 0], 0.3 * 0.1 * 0.25 + 0.3 * 0.15 + 0.2 * 0.25, atol=1e-6)
 
 
+@pytest.mark.parametrize("size", [1, 39, 40, 41, 80, 333])
+def test_words_of_any_length_are_scored_whole(size):
+    rng = np.random.default_rng(size)
+    pieces = ["▁a", "▁ab", "a", "b", "bab", "aabba", "bb" * 8]
+    keys = languages.piece_keys(pieces)
+    place = {p: int(np.searchsorted(keys, languages.piece_keys([p])[0])) for p in pieces}
+    model = languages.Model(keys, np.vstack([rng.random((len(keys), 2)) / 9, np.zeros((1, 2))]), ["x", "y"], 16)
+    word = "".join(rng.choice(list("aabbbé"), size))[:size]
+    raw, logs = word.encode(), []
+    for n in range(2):
+        ways = [Decimal(1)]
+        for end in range(1, len(raw) + 1):
+            ways.append(ways[-1] * Decimal(languages.OTHER_BYTE))
+            for piece, at in place.items():
+                letters = piece.lstrip("▁").encode()
+                if raw[:end].endswith(letters) and piece.startswith("▁") == (end == len(letters)):
+                    ways[-1] += ways[end - len(letters)] * Decimal(float(model.chances[at, n]))
+        logs.append(float(ways[-1].ln()))
+    words = split_words(pa.array(["b", word]))
+    got = languages._long_words(words, languages.SpanHashes(words), np.array([0, 1]), model)
+    assert np.allclose(got[1], logs)
+    share = 1 / (1 + np.exp(-abs(logs[0] - logs[1])))
+    assert np.isclose(languages.scored(pa.array([word]), model)[1][0], share)
+
+
+def test_unknown_letters_have_a_score():
+    model = languages.fit_model(pa.array(["ab", "漢" * 50]), ["x", "y"], languages.piece_keys(["▁a", "b"]))
+    names, scores = languages.scored(pa.array(["漢" * n for n in (13, 14, 40, 4000)]), model)
+    assert np.isfinite(scores).all() and "und" not in names
+
+
 def test_long_pieces_count():
     pieces = ["▁", "a", "▁verantwoordelijkheid", "▁1234567890123456789012345"]
     assert languages.longest_piece(pieces) == len("verantwoordelijkheid")
