@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from florin.llm.words import Words, text_bytes, word_hashes
 
@@ -51,6 +52,7 @@ class _Memory:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(content)
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._tokenizer.encode_special_tokens = True
         self._mark = self._encoded([_MARK])[0]
         self._forget()
@@ -63,6 +65,17 @@ class _Memory:
         found = self._tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
         return [np.array(e.ids, np.uint32) for e in found]
 
+    def with_special_tokens(self, texts: pa.Array) -> dict[int, bytes]:
+        """The ids of the texts that hold a special token's string, which becomes that token, by their places."""
+        found = np.zeros(len(texts), bool)
+        for string in self._special:
+            found |= pc.match_substring(texts, string).fill_null(False).to_numpy(zero_copy_only=False)
+        self._tokenizer.encode_special_tokens = False
+        try:
+            return {n: self._encoded([texts[n].as_py().encode()])[0].astype("<u4").tobytes() for n in np.flatnonzero(found).tolist()}
+        finally:
+            self._tokenizer.encode_special_tokens = True
+
     def _encoded_together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of pieces that start with white space, and how many each piece has."""
         ids = self._encoded([_MARK.join(pieces) + _MARK])[0]
@@ -126,7 +139,8 @@ class TokenEncoder:
     """Encodes texts word by word and remembers the words' ids, as most words come again.
 
     Takes the content of a ``tokenizers`` file, so that only the driver has to read it.
-    Special tokens are never added, and their strings within a text are ordinary text.
+    No special tokens are added. Texts that hold the string of one get its id there, as the
+    tokenizer does by default; these few are encoded whole.
     """
 
     def __init__(self, content: str):
@@ -146,7 +160,8 @@ class TokenEncoder:
         place = at[place]
         ends = np.concatenate(([0], np.cumsum(memory.sizes[place])))[pieces.first] * 4
         ids = memory.ids_of(place).astype("<u4").tobytes()
-        return [ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
+        special = memory.with_special_tokens(texts)
+        return [special[n] if n in special else ids[a:b] for n, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist()))]
 
 
 def read_tokenizer(path: str) -> TokenEncoder:

@@ -21,10 +21,9 @@ def path(name):
 def test_ids_equal_those_of_whole_texts(name, spark, sf0001):
     rng = random.Random(1)
     letters = "ab 'sS\n\t\r\x85\xa0 　\x1c1٣éß́İΣ.,!ー語😀​<|"
-    texts = ["", "a", " <|endoftext|> x"] + ["".join(rng.choices(letters, k=rng.randrange(60))) for _ in range(3000)]
+    texts = ["", "a", " <|endoftext|> x", "a<|endoftext|><|startoftext|>\n b"] + ["".join(rng.choices(letters, k=rng.randrange(60))) for _ in range(3000)]
     texts += [r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
     plain = Tokenizer.from_file(path(name))
-    plain.encode_special_tokens = True
     expected = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
     got = [list(memoryview(x).cast("I")) for x in read_tokenizer(path(name)).encode(pa.array(texts))]
     assert got == expected
