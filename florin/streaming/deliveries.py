@@ -1,8 +1,9 @@
 """Structured Streaming of landed deliveries: feed files and mailbox messages.
 
 Each landed file holds whole deliveries. A micro-batch takes the oldest files not yet
-processed, many at a time: all cleaning keeps to one feed file or one message, so it
-doesn't matter which deliveries share a batch. ``maxFileAge`` is lifted so a delivery that
+processed, up to a total size: all cleaning keeps to one feed file or one message, so it
+doesn't matter which deliveries share a batch. Every batch runs all its tasks however little
+it holds, so batches are measured in bytes, not in files that may be tiny. ``maxFileAge`` is lifted so a delivery that
 lands late with an old timestamp is still taken. Progress lives in the checkpoint
 folder, so a restarted query resumes where it stopped.
 
@@ -21,11 +22,14 @@ from florin.plans import feeds, mail_feeds
 from florin.tables import path_exists
 
 _NO_AGE_LIMIT = "36500d"
+_BATCH_BYTES = 256 * 1024 * 1024
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_trigger: int) -> DataFrame:
+def landed_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_trigger: int | None) -> DataFrame:
+    """Landed files, oldest first; a batch takes ``files_per_trigger`` of them, or 256 MB if that is None."""
+    limit = ("maxBytesPerTrigger", _BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option(*limit)
             .option("maxFileAge", _NO_AGE_LIMIT)
             .option("recursiveFileLookup", "true")
             .parquet(landing_dir))
@@ -81,13 +85,13 @@ def _run(stream: DataFrame, outputs, out_dir: str, checkpoint_dir: str, max_batc
 
 
 def run_feed_stream(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str,
-                    checkpoint_dir: str, max_batches: int | None = None, files_per_trigger: int = 256):
+                    checkpoint_dir: str, max_batches: int | None = None, files_per_trigger: int | None = None):
     """Process every landed feed file not yet processed; a later call resumes from the checkpoint."""
     return _run(landed_stream(spark, landing_dir, schema, files_per_trigger), feed_outputs, out_dir, checkpoint_dir, max_batches)
 
 
 def run_message_stream(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str,
-                       checkpoint_dir: str, max_batches: int | None = None, files_per_trigger: int = 256):
+                       checkpoint_dir: str, max_batches: int | None = None, files_per_trigger: int | None = None):
     """Process landed messages; a message landing twice is processed once.
 
     Deduplication keeps the ids seen so far in the query's state (no watermark, so a late
