@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from florin.llm.collocations import collocations
+from florin.llm.marks import marks_of
 
 
 def expected(rows, support, most):
@@ -50,3 +51,11 @@ def test_same_as_plain_counting(spark, support, most, shards):
 
 def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_counting_sends_short_keys(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr("florin.llm.collocations.marks_of", lambda keys: sent.append(keys.selectExpr("count(*)", "bit_or(key & 4294967040)").first()) or marks_of(keys))
+    docs = spark.createDataFrame([("nl", "de rode roos en de rode tulp en de rode roos")] * 9, "lang string, text string")
+    assert collocations(docs, support=9).count() > 0
+    assert len(sent) == 2 and all(n > 0 and middle == 0 for n, middle in sent)
