@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from florin.llm import packing
+from florin.llm import packing, tokens
 from florin.llm.tokens import read_tokenizer
 
 
@@ -29,6 +29,18 @@ def test_ids_equal_those_of_whole_texts(name, spark, sf0001):
     assert got == expected
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_stay_right_when_words_drive_each_other_out(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOTS", 64)
+    monkeypatch.setattr(tokens, "_ROOM", 3000)
+    rng, plain = random.Random(2), Tokenizer.from_file(path(name))
+    memory = tokens._Memory(open(path(name), encoding="utf-8").read())
+    monkeypatch.setattr(tokens, "_memory", lambda content: memory)
+    encoder = read_tokenizer(path(name))
+    for texts in ([" "], ["\u3000"], *([" ".join("".join(rng.choices("abé\0. ", k=4)) for _ in range(200))] for _ in range(20))):
+        assert list(memoryview(encoder.encode(pa.array(texts))[0]).cast("I")) == plain.encode(texts[0], add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("histogram", [{}, {7: 1}, {100: 3, 1: 1000}, {n: 1 + n * 7919 % 13 for n in range(1, 100)},
                                        {51: 10_000_000, 49: 3_000_000, 2: 5}, {34: 1_000_001, 33: 5}])
 def test_plans_hold_every_piece_and_waste_little(histogram):

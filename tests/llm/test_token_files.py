@@ -1,8 +1,10 @@
 import os
+import time
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,23 @@ def test_blocks_give_back_all_ids(n):
             assert sum(map(len, blocks)) < n / 5
 
 
+@pytest.mark.parametrize("ids", [np.random.default_rng(1).permutation(1 << 16), np.random.default_rng(2).integers(0, 1 << 16, (1 << 20) + 300)])
+def test_ids_that_nothing_foretells(ids):
+    blocks = token_files.encode(ids)
+    assert len(blocks) == -(-len(ids) // token_files.BLOCK) and (token_files.decode(blocks, len(ids)) == ids).all()
+
+
+def test_ids_of_texts_take_less_room_than_deflated_and_little_time(sf01):
+    texts = pq.read_table(f"{sf01}/documents.parquet", columns=["text"]).column("text").combine_chunks().slice(0, 1000)
+    encoder = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = np.frombuffer(b"".join(encoder.encode(texts)), "<u4")
+    begun = time.process_time()
+    blocks = token_files.encode(ids)
+    assert (token_files.decode(blocks, len(ids)) == ids).all()
+    assert time.process_time() - begun < 1.2e-6 * len(ids)
+    assert sum(map(len, blocks)) < len(zlib.compress(ids.astype("<u2").tobytes()))
+
+
 def test_files_hold_every_document_in_order(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(None, "x"), (3, None), (-5, "word " * 3000)], docs.schema)).withColumn("start", F.lit("x"))
