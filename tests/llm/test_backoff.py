@@ -65,6 +65,12 @@ def test_discounts_are_good_turings_in_spite_of_copies(spark, sf01, monkeypatch)
     assert np.allclose(own(given[0]), (r[1:] * smooth[1:] / (r[:5] * smooth[:5]) - rest) / (1 - rest))
 
 
+def test_tasks_share_the_buckets_evenly(spark):
+    rows = spark.createDataFrame([(n,) for n in range(-40, 40)], "bucket int")
+    found = backoff._by_bucket(rows, 40).groupBy(F.spark_partition_id()).agg(F.countDistinct(F.greatest("bucket", -1 - F.col("bucket")))).collect()
+    assert len(found) == 14 and max(n for _, n in found) == backoff.BUCKETS_IN_TASK
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(None, "a b"), (2, None)], "doc_id long, text string")
     assert sorted(tuple(r)[1:] for r in backoff.score_texts(docs, F.lit(False)).collect()) == [(1, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
