@@ -75,3 +75,11 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(None, "a b"), (2, None)], "doc_id long, text string")
     assert sorted(tuple(r)[1:] for r in backoff.score_texts(docs, F.lit(False)).collect()) == [(1, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
     assert backoff.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_common_words_travel_in_two_bytes():
+    common = np.sort(backoff.mixed(np.arange(1, 1000, dtype=np.uint64)))
+    for words in (common[::3], np.concatenate([common[5:9], [common[2] + np.uint64(1)], common[:2]]), common[:0]):
+        data = backoff._packed(words, backoff._numbered(words, common))
+        assert len(data) == 2 * len(words) + 8 * (~np.isin(words, common)).sum()
+        assert np.array_equal(backoff._unpacked(data, len(words), common), words)
