@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from florin.llm.collocations import collocations
-from florin.llm.marks import marks_of
+from florin.llm.collocations import _count_marked, collocations
+from florin.llm.marks import MARKS, marks_of
 
 
 def expected(rows, support, most):
@@ -59,3 +62,15 @@ def test_counting_sends_short_keys(spark, monkeypatch):
     docs = spark.createDataFrame([("nl", "de rode roos en de rode tulp en de rode roos")] * 9, "lang string, text string")
     assert collocations(docs, support=9).count() > 0
     assert len(sent) == 2 and all(n > 0 and middle == 0 for n, middle in sent)
+
+
+def test_counting_needs_little_memory():
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(500)) for _ in range(1500)]
+    batch = pa.record_batch({"lang": ["nl"] * len(texts), "text": texts})
+    marks = np.full(MARKS // 64, (1 << 64) - 1, np.uint64)
+    tracemalloc.start()
+    words = sum(sum(n for size, n in zip(b["words"].to_pylist(), b["times"].to_pylist()) if size == 0) for b in _count_marked([batch], marks))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 750_000 and peak < 100e6, peak
